@@ -385,3 +385,21 @@ def mart_json_export(spark: SparkSession, d: str) -> DataFrame:
         "json",
         include_cleaned=False,
     )
+
+
+# --- incremental merges --------------------------------------------------------------------
+
+def customer_upsert_merge(spark: SparkSession, d: str) -> DataFrame:
+    """Daily customer merge, catching up every loaded day into a new store."""
+    from tallyworks.plans import upserts
+
+    return upserts.merge_customer_days(spark, _customers(spark, d), run_dir(spark, "customer_store"))
+
+
+def monthly_revenue_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Daily monthly-revenue restatement, catching up every arrival day."""
+    from tallyworks.plans import upserts
+
+    return upserts.merge_monthly_revenue(
+        spark, _orders(spark, d), _customers(spark, d), _products(spark, d), run_dir(spark, "monthly_store")
+    )
