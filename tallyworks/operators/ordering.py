@@ -1,12 +1,12 @@
 """Positions (1..n) in a total order without moving all rows to one task.
 
-``global_position`` range-partitions the rows by the sort keys and sorts each
-partition locally; ``monotonically_increasing_id`` then encodes (partition,
-index within partition), which follows the global order.  Each partition's
-row count is a tiny aggregate (one row per partition) whose running sum gives
-the partition's offset; it is broadcast back, bounded by the partition count.
-Both uses of the range-partitioned rows share one exchange, so they see the
-same partitioning.
+``global_position`` range-partitions the rows by the sort keys, sorts each
+partition locally and checkpoints the result to the session's (shared,
+reliable) checkpoint folder, so the partitions are fixed.  On the fixed
+partitions ``monotonically_increasing_id`` encodes (partition, index within
+partition), which follows the global order.  Each partition's row count is a
+tiny aggregate (one row per partition) whose running sum gives the
+partition's offset; it is broadcast back, bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.floor(F.col("_mid") / _SHIFT).cast("long"))
+        fixed.withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", 33))
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a bounded, single-task running sum.
