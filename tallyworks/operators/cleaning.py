@@ -115,6 +115,58 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return finish_customers(dedup_prepared_customers(prepare_customers(raw)))
 
 
+def amount_tallies(orders: DataFrame, amount: str = "amount", money_type=MONEY) -> DataFrame:
+    """(product, _amt, _w): rows per product and coerced amount, nulls
+    included.  One partial aggregate; everything the medians need."""
+    keys = ["product"] if "product" in orders.columns else []
+    coerced = orders.select(*keys, coerce_amount(amount, money_type).alias("_amt"))
+    return coerced.groupBy(*keys, "_amt").agg(F.count(F.lit(1)).alias("_w"))
+
+
+def _round_money(c, money_type=MONEY):
+    return F.round(c, money_type.scale).cast(money_type)
+
+
+def median_fills(orders: DataFrame, amount: str = "amount", money_type=MONEY, approx: bool = False):
+    """(product medians, one-row global median) used to fill missing amounts.
+
+    The product median is over a product's present amounts; the global median
+    is over every amount after the product fill, repeated rows counted.  The
+    exact medians both come from one tally of (product, amount) counts, so
+    the orders are scanned once for them.  ``approx`` uses sketches over the
+    rows instead.  Both fills are rounded half-up to the money scale.
+    """
+    has_product = "product" in orders.columns
+    if approx:
+        df = orders.withColumn("_amt", coerce_amount(amount, money_type))
+        if has_product:
+            pm = approx_median(df.where(F.col("product").isNotNull()), "_amt", ["product"], out="_pmed")
+            pm = pm.select("product", _round_money(F.col("_pmed"), money_type).alias("_pmed"))
+            df = df.join(pm, "product", "left").withColumn("_amt", F.coalesce("_amt", "_pmed"))
+        else:
+            pm = None
+        gm = approx_median(df, "_amt", [], out="_gmed")
+        return pm, gm.select(_round_money(F.col("_gmed"), money_type).alias("_gmed"))
+
+    tallies = amount_tallies(orders, amount, money_type)
+    if has_product:
+        known = tallies.where(F.col("product").isNotNull())
+        pm = exact_median(known, "_amt", ["product"], out="_pmed", weight="_w")
+        pm = pm.select("product", _round_money(F.col("_pmed"), money_type).alias("_pmed"))
+        present = tallies.where(F.col("_amt").isNotNull()).select(F.col("_amt").alias("_v"), "_w")
+        filled = (
+            known.where(F.col("_amt").isNull())
+            .join(pm, "product")
+            .select(F.col("_pmed").alias("_v"), "_w")
+        )
+        values = present.unionByName(filled)
+    else:
+        pm = None
+        values = tallies.where(F.col("_amt").isNotNull()).select(F.col("_amt").alias("_v"), "_w")
+    gm = exact_median(values, "_v", [], out="_gmed", weight="_w")
+    return pm, gm.select(_round_money(F.col("_gmed"), money_type).alias("_gmed"))
+
+
 def product_amount_medians(orders: DataFrame, amount: str = "amount") -> DataFrame:
     """Exact median of the coerced amount per non-null product.
 
@@ -122,20 +174,16 @@ def product_amount_medians(orders: DataFrame, amount: str = "amount") -> DataFra
     product, median_amount (double), present_count; a product without any
     amount has a null median and a zero count.
     """
-    coerced = orders.select("product", coerce_amount(amount).alias("_amt")).where(F.col("product").isNotNull())
-    present = coerced.groupBy("product").agg(F.count("_amt").alias("present_count"))
-    med = exact_median(coerced, "_amt", ["product"], out="_median").drop("present_count")
+    tallies = amount_tallies(orders, amount).where(F.col("product").isNotNull())
+    present = tallies.groupBy("product").agg(
+        F.sum(F.when(F.col("_amt").isNotNull(), F.col("_w")).otherwise(0)).cast("long").alias("present_count")
+    )
+    med = exact_median(tallies, "_amt", ["product"], out="_median", weight="_w").drop("present_count")
     return present.join(med, "product", "left").select(
         "product", F.col("_median").cast("double").alias("median_amount"), "present_count"
     )
 
 
-def _median_frame(df: DataFrame, value: str, keys, approx: bool, out: str) -> DataFrame:
-    if approx:
-        return approx_median(df, value, keys, out=out).drop("present_count")
-    return exact_median(df, value, keys, out=out).drop("present_count")
-
-
 def impute_amount(
     orders: DataFrame,
     amount: str = "amount",
@@ -151,22 +199,20 @@ def impute_amount(
     money scale.  ``approx`` swaps in sketch medians for very large or skewed
     data.  ``fill_column`` names an optional column recording which fill
     applied: present, product, global or none.
+
+    The medians are small (one row per product, one row overall); the orders
+    meet them in a join that Catalyst broadcasts when the product table is
+    under the broadcast threshold, and the one-row global median is always
+    broadcast.
     """
+    pm, gm = median_fills(orders, amount, money_type, approx)
     df = orders.withColumn("_amt", coerce_amount(amount, money_type))
-    has_product = "product" in df.columns
-    if has_product:
-        pm = _median_frame(df.where(F.col("product").isNotNull()), "_amt", ["product"], approx, "_pmed")
-        pm = pm.select("product", F.round("_pmed", money_type.scale).cast(money_type).alias("_pmed"))
+    if pm is not None:
         df = df.join(pm, "product", "left")
-        step = F.coalesce(F.col("_amt"), F.col("_pmed"))
     else:
         df = df.withColumn("_pmed", F.lit(None).cast(money_type))
-        step = F.col("_amt")
-    df = df.withColumn("_step", step)
-    gm = _median_frame(df, "_step", [], approx, "_gmed")
-    gm = gm.select(F.round("_gmed", money_type.scale).cast(money_type).alias("_gmed"))
     df = df.join(F.broadcast(gm), how="left")
-    df = df.withColumn(amount, F.coalesce("_step", "_gmed"))
+    df = df.withColumn(amount, F.coalesce("_amt", "_pmed", "_gmed"))
     if fill_column:
         df = df.withColumn(
             fill_column,
@@ -175,20 +221,14 @@ def impute_amount(
             .when(F.col("_gmed").isNotNull(), "global")
             .otherwise("none"),
         )
-    return df.drop("_amt", "_pmed", "_step", "_gmed")
+    return df.drop("_amt", "_pmed", "_gmed")
 
 
 def global_amount_median(orders: DataFrame, approx: bool = False, amount: str = "amount") -> DataFrame:
     """One row: the median of all amounts after the per-product fill."""
-    df = orders.withColumn("_amt", coerce_amount(amount))
-    if "product" in df.columns:
-        pm = _median_frame(df.where(F.col("product").isNotNull()), "_amt", ["product"], approx, "_pmed")
-        pm = pm.select("product", F.round("_pmed", MONEY.scale).cast(MONEY).alias("_pmed"))
-        df = df.join(pm, "product", "left").withColumn("_step", F.coalesce("_amt", "_pmed"))
-    else:
-        df = df.withColumn("_step", F.col("_amt"))
+    _, gm = median_fills(orders, amount, MONEY, approx)
     # A grouping-free aggregate always yields exactly one row.
-    return _median_frame(df, "_step", [], approx, "global_median").select(F.col("global_median").cast("double"))
+    return gm.select(F.col("_gmed").cast("double").alias("global_median"))
 
 
 def clean_orders(raw: DataFrame, money_type=MONEY, approx: bool = False) -> DataFrame:

@@ -41,19 +41,22 @@ def log_bucket(v: Column) -> Column:
     )
 
 
-def exact_median(df: DataFrame, value: str, keys=(), out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, value: str, keys=(), out: str = "median", weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (non-null keys only).
 
-    Returns ``keys + [out, present_count]`` for groups with at least one
-    non-null value; ``out`` is an exact decimal (one more decimal place than
-    the input, so the mean of two middle values loses nothing).
+    ``weight`` names an optional column of row counts, for input that is
+    already tallied as (keys, value, count).  Returns ``keys + [out,
+    present_count]`` for groups with at least one non-null value; ``out`` is
+    an exact decimal (one more decimal place than the input, so the mean of
+    two middle values loses nothing).
     """
     keys = list(keys)
     v = F.col(value)
+    tally = F.sum(weight) if weight else F.count(F.lit(1))
     counts = (
         df.where(v.isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(tally.cast("long").alias("_c"))
         .withColumn("_b", log_bucket(v))
     )
     per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
