@@ -174,5 +174,15 @@ def export_all(
 def full_refresh(
     spark: SparkSession, raw_customers: DataFrame, raw_orders: DataFrame, products: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Ingested CSV rows to the two cleaned tables and four reports, as CSV."""
-    return export_all(spark, raw_customers, raw_orders, products, out_dir, fmt="csv")
+    """Ingested CSV rows to the two cleaned tables and four reports, as CSV.
+
+    The ingested rows are first staged as Parquet: parsing CSV text is the
+    costliest step and the cleaning reads its input several times (medians,
+    dedup), so staging parses each line once and cuts the lineage there."""
+    staging = output_path(out_dir, "_staging")
+    staged = {}
+    for name, df in (("raw_customers", raw_customers), ("raw_orders", raw_orders)):
+        path = output_path(staging, name)
+        write_parquet(df, path)
+        staged[name] = spark.read.parquet(path)
+    return export_all(spark, staged["raw_customers"], staged["raw_orders"], products, out_dir, fmt="csv")
