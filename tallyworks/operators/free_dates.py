@@ -1,0 +1,75 @@
+"""Free-form signup date guessing, value by value, the way pandas guesses.
+
+``parse_signup_date`` accepts a fixed list of forms.  Some deliveries need
+the looser rule of the original cleaning script, which handed each value to
+pandas' free-form parser: two-digit years, text with a time of day, month
+names in any position, ISO week-less variants and so on.  That rule has no
+finite specification, so it runs as a small Arrow-batched pandas UDF.
+
+Only the distinct raw texts are parsed.  Spark computes the distinct values
+(a partial aggregate, so hot values collapse on the map side), the UDF runs
+on those batches, and the parsed values join back to the rows by text.
+Signup texts repeat heavily (one text per calendar day and form), so the
+Python work grows with the number of distinct texts, not with the rows.
+
+Relative words (``now``, ``today``, ``yesterday``, ``tomorrow``) give null
+rather than the clock time of the run, so a rerun gives the same result.  A
+zone offset is dropped, keeping the wall-clock time, as in
+``parse_signup_date``.
+"""
+
+from __future__ import annotations
+
+import warnings
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyworks.functions.text import null_token
+
+# Words pandas resolves against the clock; they give null here.
+RELATIVE_WORDS = ("now", "today", "tomorrow", "yesterday")
+
+
+def guess_timestamp(text):
+    """Wall-clock timestamp pandas guesses for one text, or None."""
+    if text is None or text.strip().lower() in RELATIVE_WORDS:
+        return None
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        try:
+            ts = pd.to_datetime(text, errors="coerce")
+        except (ValueError, TypeError, OverflowError):
+            return None
+    if pd.isna(ts):
+        return None
+    if ts.tzinfo is not None:
+        ts = ts.tz_localize(None)
+    return ts
+
+
+@F.pandas_udf(T.TimestampNTZType())
+def free_parse_timestamp(texts: pd.Series) -> pd.Series:
+    """Vectorized entry: one guessed timestamp per text of the batch."""
+    return pd.Series([guess_timestamp(t) for t in texts], dtype="datetime64[ns]")
+
+
+def free_signup_dates(customers: DataFrame, column: str = "signup_date", out: str = "signup_ts") -> DataFrame:
+    """One row per distinct raw ``column`` text (null included) with the
+    timestamp the free-form guess gives it; null tokens give null."""
+    texts = customers.select(column).distinct()
+    return texts.select(column, free_parse_timestamp(null_token(column)).alias(out))
+
+
+def with_free_signup_dates(customers: DataFrame, column: str = "signup_date", out: str = "signup_ts") -> DataFrame:
+    """Every row of ``customers`` with ``out`` guessed from ``column``.
+
+    The parsed distinct texts meet the rows in an equi-join on the text (null
+    matching null); Catalyst broadcasts them when they are small and
+    shuffles both sides otherwise.
+    """
+    parsed = free_signup_dates(customers, column, "_parsed").withColumnRenamed(column, "_text")
+    joined = customers.join(parsed, customers[column].eqNullSafe(parsed["_text"]), "left")
+    return joined.drop("_text").withColumnRenamed("_parsed", out)

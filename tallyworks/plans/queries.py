@@ -19,7 +19,7 @@ from tallyworks.functions.dates import year_month
 from tallyworks.functions.money import coerce_amount as coerce_amount_expr
 from tallyworks.functions.text import email_is_valid, null_token, region_or_unknown, strip_ws
 from tallyworks.functions.text import normalize_status as status_expr
-from tallyworks.operators import cleaning, enrich, marts, quality, views
+from tallyworks.operators import cleaning, enrich, free_dates, marts, quality, views
 from tallyworks.plans import jobs
 from tallyworks.plans.workspace import run_dir
 from tallyworks.sources import tables
@@ -105,6 +105,10 @@ def parse_order_date(spark: SparkSession, d: str) -> DataFrame:
     return _distinct_map(_orders(spark, d), "order_date", "order_day", lambda c: order_date_expr(null_token(c)))
 
 
+def signup_date_free_parse(spark: SparkSession, d: str) -> DataFrame:
+    return free_dates.free_signup_dates(_customers(spark, d))
+
+
 def coerce_amount(spark: SparkSession, d: str) -> DataFrame:
     return _distinct_map(_orders(spark, d), "amount", "amount_value", lambda c: coerce_amount_expr(null_token(c)))
 

@@ -305,23 +305,6 @@ SELECT order_id, customer_id, product_raw AS product, amount_raw, amount_filled
 FROM ord_filled"""
 CLEAN_CUSTOMERS_SQL = _CUST_ONLY + "SELECT * FROM cust_clean"
 CLEAN_ORDERS_SQL = _ORD_ONLY + "SELECT * FROM ord_clean"
-CLEAN_CUSTOMERS_WITHOUT_SIGNUP_SQL = f"""
-SELECT customer_id, {_strip(_tok('name'))} AS name, lower({_strip(_tok('email'))}) AS email,
-       coalesce(nullif({_strip(_tok('region'))}, ''), 'Unknown') AS region,
-       coalesce(contains(lower({_strip(_tok('email'))}), '@') AND contains(lower({_strip(_tok('email'))}), '.'), false)
-           AS is_valid_email,
-       loaded_at
-FROM customer_records"""
-CLEAN_ORDERS_WITHOUT_PRODUCT_SQL = f"""
-WITH ord_parsed AS (
-    SELECT order_id, customer_id, {_amount(_tok('amount'))} AS amt, {_order_date(_tok('order_date'))} AS order_day,
-           {_tok('status')} AS status, ingested_at, {_tok('source_file')} AS source_file
-    FROM order_records WHERE order_id IS NOT NULL OR customer_id IS NOT NULL
-),
-{_median_cte('glob_med', 'ord_parsed', 'amt', '')}
-SELECT order_id, customer_id, coalesce(amt, round(g.med, 4)::DECIMAL(18,4)) AS amount, order_day AS order_date,
-       {_status('status')} AS status, strftime(order_day, '%Y-%m') AS order_year_month, ingested_at, source_file
-FROM ord_parsed, glob_med g"""
 SORT_CUSTOMERS_BY_SIGNUP_SQL = _CUST_ONLY + """
 SELECT row_number() OVER (ORDER BY signup_date ASC NULLS LAST, customer_id ASC NULLS LAST) AS position,
        customer_id, name, signup_date
@@ -577,7 +560,6 @@ SELECT 'monthly_revenue' AS output_name, count(*) AS row_count FROM monthly
 UNION ALL SELECT 'top_customers', count(*) FROM top
 UNION ALL SELECT 'category_performance', count(*) FROM categories
 UNION ALL SELECT 'regional_analysis', count(*) FROM regional"""
-LANDED_ORDERS_SQL = "SELECT * FROM order_records"
 
 
 def reference_sql() -> dict[str, str]:
@@ -599,8 +581,6 @@ def reference_sql() -> dict[str, str]:
         "impute_amount": IMPUTE_AMOUNT_SQL,
         "clean_customers": CLEAN_CUSTOMERS_SQL,
         "clean_orders": CLEAN_ORDERS_SQL,
-        "clean_customers_without_signup": CLEAN_CUSTOMERS_WITHOUT_SIGNUP_SQL,
-        "clean_orders_without_product": CLEAN_ORDERS_WITHOUT_PRODUCT_SQL,
         "sort_customers_by_signup": SORT_CUSTOMERS_BY_SIGNUP_SQL,
         "null_profile": NULL_PROFILE_SQL,
         "row_count_audit": ROW_COUNT_AUDIT_SQL,
@@ -646,10 +626,6 @@ def reference_sql() -> dict[str, str]:
         "analyze_job": ANALYZE_JOB_MANIFEST_SQL,
         "mart_csv_export": CSV_EXPORT_MANIFEST_SQL,
         "mart_json_export": JSON_EXPORT_MANIFEST_SQL,
-        "mart_read": REGIONAL_ANALYSIS_SQL,
         "customer_upsert_merge": CLEAN_CUSTOMERS_SQL,
         "monthly_revenue_upsert": MONTHLY_REVENUE_SQL,
-        "streaming_monthly_revenue": MONTHLY_REVENUE_SQL,
-        "order_stream_clean": CLEAN_ORDERS_SQL,
-        "order_stream_ingest": LANDED_ORDERS_SQL,
     }

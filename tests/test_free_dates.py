@@ -1,0 +1,67 @@
+"""Free-form signup date guessing agrees with pandas value by value."""
+
+from __future__ import annotations
+
+import warnings
+
+import pandas as pd
+from pyspark.sql import types as T
+
+from tallyworks.operators.free_dates import free_signup_dates, with_free_signup_dates
+
+# Signup texts in the forms deliveries carry, plus odd ones: padding, a
+# two-digit year, an offset, a day that does not exist, a null token, a
+# relative word and a null.
+TEXTS = [
+    "2024-01-05",
+    "  2024-01-05 ",
+    "01/02/2024",
+    "13/02/2024",
+    "1/2/24",
+    "2024-01-05T10:00:00+02:00",
+    "2024-01-05 10:00:00",
+    "Jan 5, 2024",
+    "5 January 2024",
+    "20240105",
+    "2024/01/05",
+    "3-14-2022",
+    "30/02/2024",
+    "not a date",
+    "NA",
+    "today",
+    "",
+    None,
+]
+
+
+def pandas_guess(text):
+    if text is None or text in ("NA", "") or text.strip().lower() == "today":
+        return None
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        ts = pd.to_datetime(text, errors="coerce")
+    if pd.isna(ts):
+        return None
+    return ts.tz_localize(None).to_pydatetime() if ts.tzinfo else ts.to_pydatetime()
+
+
+def _customers(spark, texts):
+    schema = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("signup_date", T.StringType())])
+    return spark.createDataFrame([(i, t) for i, t in enumerate(texts)], schema)
+
+
+def test_distinct_texts_match_pandas(spark):
+    # Repeated texts collapse to one row each.
+    df = _customers(spark, TEXTS + TEXTS[:5])
+    got = {r["signup_date"]: r["signup_ts"] for r in free_signup_dates(df).collect()}
+    assert len(got) == len(TEXTS)
+    for text in TEXTS:
+        assert got[text] == pandas_guess(text), text
+
+
+def test_rows_keep_their_guess(spark):
+    df = _customers(spark, TEXTS)
+    rows = with_free_signup_dates(df).collect()
+    assert len(rows) == len(TEXTS)
+    for r in rows:
+        assert r["signup_ts"] == pandas_guess(r["signup_date"]), r["signup_date"]
