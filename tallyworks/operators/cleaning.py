@@ -22,6 +22,7 @@ from tallyworks.functions.text import (
     strip_ws,
 )
 from tallyworks.operators.medians import approx_median, exact_median
+from tallyworks.plans.workspace import cut_lineage
 from tallyworks.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS, MONEY, ORDER_KEY_COLUMNS, require_columns
 
 CUSTOMER_TEXT = ("name", "email", "region")
@@ -148,7 +149,9 @@ def median_fills(orders: DataFrame, amount: str = "amount", money_type=MONEY, ap
         gm = approx_median(df, "_amt", [], out="_gmed")
         return pm, gm.select(_round_money(F.col("_gmed"), money_type).alias("_gmed"))
 
-    tallies = amount_tallies(orders, amount, money_type)
+    # The tallies are read by both medians several times over; they are cut
+    # from the raw scan so the orders are read once for them.
+    tallies = cut_lineage(amount_tallies(orders, amount, money_type))
     if has_product:
         known = tallies.where(F.col("product").isNotNull())
         pm = exact_median(known, "_amt", ["product"], out="_pmed", weight="_w")

@@ -65,44 +65,44 @@ def active_customers(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataF
     return recent.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
 
 
+def customer_activity(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Every row of customer_spend with its churn flag, from one aggregate.
+
+    Completed rows are grouped once by (customer_id, name, region), null keys
+    kept, giving each group's spend and latest completed date.  The latest
+    date over all groups is the churn anchor (taken as a scalar subquery over
+    the same aggregate, so the rows are read once); groups with a null key
+    are then dropped.  A customer's rows all carry its one name and region,
+    so its group's latest date decides whether it is active.  Partial
+    aggregation collapses a hot customer on the map side before the shuffle.
+    """
+    keys = ["customer_id", "name", "region"]
+    per = completed_orders(enriched).groupBy(*keys).agg(
+        _sum_or_zero("amount").alias("total_spend"), F.max("order_date").alias("_last")
+    )
+    anchor = per.agg(F.max("_last")).scalar()
+    active = F.coalesce(F.col("_last") >= F.date_sub(anchor, churn_days), F.lit(False))
+    keyed = per
+    for k in keys:
+        keyed = keyed.where(F.col(k).isNotNull())
+    return keyed.select(*keys, "total_spend", (~active).alias("churned"))
+
+
 def churn_flags(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Every row of customer_spend with churned = not among active customers."""
-    spend = customer_spend(enriched)
-    active = active_customers(enriched, churn_days).select(F.col("customer_id").alias("_active"))
-    joined = spend.join(active, spend["customer_id"] == active["_active"], "left")
-    return joined.select(
-        "customer_id", "name", "region", "total_spend", F.col("_active").isNull().alias("churned")
-    )
+    return customer_activity(enriched, churn_days)
 
 
 def top_customers(enriched: DataFrame, k: int = TOP_K, churn_days: int = CHURN_DAYS) -> DataFrame:
     """The k largest spenders (ties to the smaller id) with position and churn.
 
     The top-k cut runs as a per-partition top-k merged on one task, so it
-    holds k rows.  Churn is looked up only for those k ids: the recent
-    completed rows are semi-joined to the broadcast k-row id list.
+    holds k rows; the position window runs over those k rows only.
     """
-    spend = customer_spend(enriched)
     ordering = [F.col("total_spend").desc(), F.col("customer_id").asc()]
-    top = spend.orderBy(*ordering).limit(k)
-    top_ids = top.select(F.col("customer_id").alias("_id"))
-    recent = recent_completed_orders(enriched, churn_days)
-    active_top = (
-        recent.join(F.broadcast(top_ids), recent["customer_id"] == top_ids["_id"], "left_semi")
-        .select(F.col("customer_id").alias("_active"))
-        .distinct()
-    )
-    flagged = top.join(active_top, top["customer_id"] == active_top["_active"], "left")
-    # Window over the k-row top list only.
+    top = customer_activity(enriched, churn_days).orderBy(*ordering).limit(k)
     pos = F.row_number().over(Window.orderBy(*ordering))
-    return flagged.select(
-        pos.cast("int").alias("position"),
-        "customer_id",
-        "name",
-        "region",
-        "total_spend",
-        F.col("_active").isNull().alias("churned"),
-    )
+    return top.select(pos.cast("int").alias("position"), "customer_id", "name", "region", "total_spend", "churned")
 
 
 def category_performance(enriched: DataFrame) -> DataFrame:

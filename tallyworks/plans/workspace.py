@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,3 +26,24 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tallyworks/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    For small derived tables that a plan reads several times (value tallies,
+    medians): without the cut, every use re-scans and re-aggregates the raw
+    input.  A lost executor re-reads the checkpoint, not the raw scan.  When
+    the session names no shared folder the plan stays lazy and correct.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        spark.sparkContext.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

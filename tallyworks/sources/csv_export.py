@@ -14,7 +14,12 @@ distributed however many files and layouts there are:
   position in that file's header.
 
 A missing path or a zero-byte file fails the read; a header-only file gives
-no rows; empty lines are skipped.  Ids must be whole numbers; any other
+no rows; empty lines are skipped.
+
+Stage what this reader returns (write it as Parquet and read it back) before
+cleaning it: the per-field parse is a wide expression, and the cleaning's
+filters and median joins would otherwise copy it into every predicate that
+Catalyst pushes down, growing the plan far beyond what the driver needs.  Ids must be whole numbers; any other
 non-null id fails the job when the rows are computed (``raise_error``).
 """
 
