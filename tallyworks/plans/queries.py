@@ -162,6 +162,10 @@ def impute_amount(spark: SparkSession, d: str) -> DataFrame:
     return _impute(spark, d, approx=False)
 
 
+def amount_fill_summary(spark: SparkSession, d: str) -> DataFrame:
+    return quality.amount_fill_summary(_impute(spark, d, approx=False))
+
+
 def impute_amount_approx(spark: SparkSession, d: str) -> DataFrame:
     return _impute(spark, d, approx=True)
 

@@ -303,6 +303,11 @@ SELECT order_id, customer_id, product_raw AS product, amount_raw, amount_filled
        CASE WHEN amt IS NOT NULL THEN 'present' WHEN pmed IS NOT NULL THEN 'product'
             WHEN gmed IS NOT NULL THEN 'global' ELSE 'none' END AS fill
 FROM ord_filled"""
+AMOUNT_FILL_SUMMARY_SQL = (
+    "SELECT fill, count(*)::BIGINT AS row_count, sum(amount)::DOUBLE AS total_amount FROM ("
+    + IMPUTE_AMOUNT_SQL
+    + ") GROUP BY fill"
+)
 CLEAN_CUSTOMERS_SQL = _CUST_ONLY + "SELECT * FROM cust_clean"
 CLEAN_ORDERS_SQL = _ORD_ONLY + "SELECT * FROM ord_clean"
 SORT_CUSTOMERS_BY_SIGNUP_SQL = _CUST_ONLY + """
@@ -579,6 +584,7 @@ def reference_sql() -> dict[str, str]:
         "product_amount_medians": PRODUCT_AMOUNT_MEDIANS_SQL,
         "global_amount_median": GLOBAL_AMOUNT_MEDIAN_SQL,
         "impute_amount": IMPUTE_AMOUNT_SQL,
+        "amount_fill_summary": AMOUNT_FILL_SUMMARY_SQL,
         "clean_customers": CLEAN_CUSTOMERS_SQL,
         "clean_orders": CLEAN_ORDERS_SQL,
         "sort_customers_by_signup": SORT_CUSTOMERS_BY_SIGNUP_SQL,
