@@ -152,6 +152,16 @@ def median_fills(orders: DataFrame, amount: str = "amount", money_type=MONEY, ap
     # The tallies are read by both medians several times over; they are cut
     # from the raw scan so the orders are read once for them.
     tallies = cut_lineage(amount_tallies(orders, amount, money_type))
+    return fills_from_tallies(tallies, has_product, money_type)
+
+
+def fills_from_tallies(tallies: DataFrame, has_product: bool = True, money_type=MONEY):
+    """(product medians, one-row global median) from (product, _amt, _w)
+    tallies of the kept order rows, as ``median_fills`` defines them.
+
+    Tallies add up: the tallies of two sets of rows, unioned and summed by
+    (product, _amt), are the tallies of all the rows, so incremental jobs keep
+    them as state and recompute the fills without re-reading old rows."""
     if has_product:
         known = tallies.where(F.col("product").isNotNull())
         pm = exact_median(known, "_amt", ["product"], out="_pmed", weight="_w")
@@ -253,3 +263,22 @@ def clean_orders(raw: DataFrame, money_type=MONEY, approx: bool = False) -> Data
         df = df.withColumn("order_year_month", year_month("order_date"))
     known = [f.name for f in CLEAN_ORDERS.fields if f.name in df.columns]
     return df.select(*known, *[c for c in df.columns if c not in known])
+
+
+def prepare_orders(raw: DataFrame, money_type=MONEY) -> DataFrame:
+    """``clean_orders`` without the imputation: every step that looks at one
+    row only.  ``amount`` is the coerced amount, null where it is missing or
+    not a number; incremental jobs fill it later from medians kept as state.
+    """
+    require_columns(raw, ORDER_KEY_COLUMNS, "orders")
+    df = drop_keyless_orders(normalize_null_tokens(raw))
+    if "order_date" in df.columns:
+        df = df.withColumn("order_date", parse_order_date("order_date"))
+    if "amount" in df.columns:
+        df = df.withColumn("amount", coerce_amount("amount", money_type))
+    if "status" in df.columns:
+        df = df.withColumn("status", normalize_status("status"))
+    if "order_date" in df.columns:
+        df = df.withColumn("order_year_month", year_month("order_date"))
+    known = [f.name for f in CLEAN_ORDERS.fields if f.name in df.columns]
+    return df.select(*known, *[c for c in df.columns if c not in known])

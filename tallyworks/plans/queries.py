@@ -405,9 +405,10 @@ def customer_upsert_merge(spark: SparkSession, d: str) -> DataFrame:
 
 
 def monthly_revenue_upsert(spark: SparkSession, d: str) -> DataFrame:
-    """Daily monthly-revenue restatement, catching up every arrival day."""
+    """Daily monthly-revenue restatement, catching up every arrival day.
+
+    Customer records are not read: they never change how many order rows
+    there are, so they play no part in monthly revenue."""
     from tallyworks.plans import upserts
 
-    return upserts.merge_monthly_revenue(
-        spark, _orders(spark, d), _customers(spark, d), _products(spark, d), run_dir(spark, "monthly_store")
-    )
+    return upserts.merge_monthly_revenue(spark, _orders(spark, d), _products(spark, d), run_dir(spark, "monthly_store"))
