@@ -24,6 +24,7 @@ from tallyworks.schemas import (
     CLEAN_ORDERS,
     CLEANING_REPORT,
     ORDER_KEY_COLUMNS,
+    REPORT_ORDER,
     REPORTS,
     conform,
     require_columns,
@@ -132,7 +133,10 @@ def build_reports(
     stored = {}
     for name, df in reports.items():
         path = output_path(out_dir, name)
-        _write(df.select(*REPORTS[name].fieldNames()), path, fmt)
+        # Reports are small (one row per month, category, region or top
+        # customer), so the ordering sort is cheap; the files read in order.
+        ordered = df.orderBy(*REPORT_ORDER[name]).select(*REPORTS[name].fieldNames())
+        _write(ordered, path, fmt)
         stored[name] = _read(spark, path, REPORTS[name], fmt)
     return stored, oc, enriched
 

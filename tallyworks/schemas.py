@@ -120,6 +120,15 @@ REPORTS = {
     "regional_analysis": REGIONAL_ANALYSIS,
 }
 
+# Row order of each written report: months, categories and regions by key;
+# the top list by spend, largest first, ties to the smaller id.
+REPORT_ORDER = {
+    "monthly_revenue": ("order_year_month",),
+    "top_customers": ("position",),
+    "category_performance": ("category",),
+    "regional_analysis": ("region",),
+}
+
 # Columns without which orders cannot be cleaned at all.
 ORDER_KEY_COLUMNS = ("order_id", "customer_id")
 
