@@ -164,7 +164,7 @@ def fills_from_tallies(tallies: DataFrame, has_product: bool = True, money_type=
     them as state and recompute the fills without re-reading old rows."""
     if has_product:
         known = tallies.where(F.col("product").isNotNull())
-        pm = exact_median(known, "_amt", ["product"], out="_pmed", weight="_w")
+        pm = exact_median(known, "_amt", ["product"], out="_pmed", weight="_w", distinct_values=True)
         pm = pm.select("product", _round_money(F.col("_pmed"), money_type).alias("_pmed"))
         present = tallies.where(F.col("_amt").isNotNull()).select(F.col("_amt").alias("_v"), "_w")
         filled = (
@@ -191,7 +191,8 @@ def product_amount_medians(orders: DataFrame, amount: str = "amount") -> DataFra
     present = tallies.groupBy("product").agg(
         F.sum(F.when(F.col("_amt").isNotNull(), F.col("_w")).otherwise(0)).cast("long").alias("present_count")
     )
-    med = exact_median(tallies, "_amt", ["product"], out="_median", weight="_w").drop("present_count")
+    med = exact_median(tallies, "_amt", ["product"], out="_median", weight="_w", distinct_values=True)
+    med = med.drop("present_count")
     return present.join(med, "product", "left").select(
         "product", F.col("_median").cast("double").alias("median_amount"), "present_count"
     )
