@@ -4,7 +4,10 @@ searched and sorted top-customer table, money text and labels.
 The inputs are small by construction: the monthly report has at most one row
 per calendar month (years have four digits, so under 120,000 rows) and the
 top-customer report at most k rows.  They are therefore safe to broadcast
-and to number with an unpartitioned window.  The batch forms answer a whole
+and to number with an unpartitioned window.  The trend views read the
+monthly report several times (bounds, months per year, the series), so they
+checkpoint it once and every read takes the small stored copy instead of
+recomputing the report from the orders.  The batch forms answer a whole
 table of logged requests with joins, one Spark job for all requests.
 """
 
@@ -17,6 +20,7 @@ from tallyworks.functions.dates import month_label as label_expr
 from tallyworks.functions.dates import month_part, year_part
 from tallyworks.functions.money import money_text
 from tallyworks.operators.ordering import global_position
+from tallyworks.plans.workspace import cut_lineage
 
 SORT_KEYS = ("name", "region", "total_spend", "churned")
 ASCENDING_BY_DEFAULT = ("name", "region")
@@ -92,6 +96,7 @@ def _one_request(monthly: DataFrame, year, from_month, to_month) -> DataFrame:
 
 
 def revenue_range_bounds(monthly: DataFrame, year=None, from_month=None, to_month=None) -> DataFrame:
+    monthly = cut_lineage(monthly)
     r = resolve_periods(monthly, _one_request(monthly, year, from_month, to_month))
     return r.select(
         F.col("_year").alias("year"), F.col("_from").alias("from_month_resolved"), F.col("_to").alias("to_month_resolved")
@@ -131,6 +136,7 @@ def trend_rows(monthly: DataFrame, requests: DataFrame, request_key: str | None)
 
 
 def revenue_trend(monthly: DataFrame, year=None, from_month=None, to_month=None) -> DataFrame:
+    monthly = cut_lineage(monthly)
     rows = trend_rows(monthly, _one_request(monthly, year, from_month, to_month), None)
     return rows.select("position", "year", "month", "label", "value")
 
@@ -138,7 +144,7 @@ def revenue_trend(monthly: DataFrame, year=None, from_month=None, to_month=None)
 def dashboard_trend_batch(monthly: DataFrame, requests: DataFrame) -> DataFrame:
     """Every logged trend request answered at once, parameters taken literally."""
     req = requests.select("request_id", "year", "from_month", "to_month")
-    rows = trend_rows(monthly, req, "request_id")
+    rows = trend_rows(cut_lineage(monthly), req, "request_id")
     return rows.select("request_id", "position", "order_year_month", "label", "value")
 
 
