@@ -165,11 +165,10 @@ def _sort_ranks(top: DataFrame) -> DataFrame:
     """Every top customer ranked under each (key, direction): at most 8 * k
     rows from one window pass.  Ties keep the report order: spend
     descending, then id.  Text compares by code point, false before true."""
-    spark = top.sparkSession
-    combos = spark.createDataFrame(
-        [(k, a) for k in SORT_KEYS for a in (True, False)], "_key string, _asc boolean"
+    combos = F.array(
+        *[F.struct(F.lit(k).alias("_key"), F.lit(a).alias("_asc")) for k in SORT_KEYS for a in (True, False)]
     )
-    t = top.crossJoin(F.broadcast(combos))
+    t = top.withColumn("_combo", F.explode(combos)).select("*", "_combo._key", "_combo._asc").drop("_combo")
     text = F.when(F.col("_key") == "name", F.col("name")).when(F.col("_key") == "region", F.col("region"))
     number = F.when(F.col("_key") == "total_spend", F.col("total_spend"))
     flag = F.when(F.col("_key") == "churned", F.col("churned"))
