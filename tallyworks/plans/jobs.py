@@ -114,13 +114,16 @@ def read_cleaned(spark: SparkSession, clean_dir: str, fmt: str = "parquet") -> t
 def build_reports(
     spark: SparkSession, customers: DataFrame, orders: DataFrame, products: DataFrame, out_dir: str, fmt: str
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-    """Stage the joins, write the four reports, and return them read back
-    together with the two staged join tables."""
+    """Stage the enriched orders, write the four reports, and return them read
+    back together with the orders-with-customers join and the staged table.
+
+    Only the enriched table is staged: the four reports read it.  The
+    orders-with-customers join is returned lazily; the audit that reads it
+    needs two columns, so column pruning keeps that re-run narrow instead of
+    writing a second full copy of the order table."""
     require_columns(products, ANALYSIS_PRODUCT_COLUMNS, "products")
     staging = output_path(out_dir, "_staging")
-    oc_path = output_path(staging, "orders_with_customers")
-    write_parquet(join_orders_customers(orders, customers), oc_path)
-    oc = spark.read.parquet(oc_path)
+    oc = join_orders_customers(orders, customers)
     enriched_path = output_path(staging, "enriched_orders")
     write_parquet(add_catalog(oc, products), enriched_path)
     enriched = spark.read.parquet(enriched_path)
