@@ -88,6 +88,53 @@ def customer_activity(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> Data
     return keyed.select(*keys, "total_spend", (~active).alias("churned"))
 
 
+def customer_activity_from_parts(
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    churn_days: int = CHURN_DAYS,
+    strict_keys: bool = False,
+) -> DataFrame:
+    """``customer_activity`` of the enriched rows, aggregated before joining.
+
+    Takes the cleaned orders and customers and the catalog instead of the
+    enriched rows, and gives the same rows.  Completed orders collapse first
+    to one row per (customer_id, product) with a partial aggregate; the
+    catalog join then only multiplies each sum by how many catalog rows carry
+    that name (one when none does), exactly as the row fan-out would; and the
+    customer join meets one row per customer instead of every order row.
+    Cleaned customer ids are unique, so attaching name and region after the
+    sum equals grouping by (customer_id, name, region).  The churn anchor is
+    the latest completed order date of all rows, as before.
+    """
+    done = completed_orders(blank_as_null(orders))
+    per_product = done.groupBy("customer_id", "product").agg(
+        F.sum("amount").alias("_s"), F.max("order_date").alias("_last")
+    )
+    listed = products.groupBy("product_name").agg(F.count(F.lit(1)).alias("_m"))
+    match = per_product["product"] == listed["product_name"]
+    if not strict_keys:
+        match = per_product["product"].eqNullSafe(listed["product_name"])
+    fanned = per_product.join(listed, match, "left").select(
+        "customer_id", (F.col("_s") * F.coalesce(F.col("_m"), F.lit(1))).alias("_s"), "_last"
+    )
+    per = fanned.groupBy("customer_id").agg(
+        F.sum("_s").cast("double").alias("_spend"), F.max("_last").alias("_last")
+    )
+    anchor = per.agg(F.max("_last")).scalar()
+    active = F.coalesce(F.col("_last") >= F.date_sub(anchor, churn_days), F.lit(False))
+    c = blank_as_null(customers).select("customer_id", "name", "region")
+    keyed = per.where(F.col("customer_id").isNotNull()).join(c, "customer_id")
+    keyed = keyed.where(F.col("name").isNotNull() & F.col("region").isNotNull())
+    return keyed.select(
+        "customer_id",
+        "name",
+        "region",
+        F.coalesce(F.col("_spend"), F.lit(0.0)).alias("total_spend"),
+        (~active).alias("churned"),
+    )
+
+
 def churn_flags(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Every row of customer_spend with churned = not among active customers."""
     return customer_activity(enriched, churn_days)
@@ -99,8 +146,14 @@ def top_customers(enriched: DataFrame, k: int = TOP_K, churn_days: int = CHURN_D
     The top-k cut runs as a per-partition top-k merged on one task, so it
     holds k rows; the position window runs over those k rows only.
     """
+    return top_of(customer_activity(enriched, churn_days), k)
+
+
+def top_of(activity: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k first rows of ``customer_activity`` output by spend (ties to the
+    smaller id), positioned."""
     ordering = [F.col("total_spend").desc(), F.col("customer_id").asc()]
-    top = customer_activity(enriched, churn_days).orderBy(*ordering).limit(k)
+    top = activity.orderBy(*ordering).limit(k)
     pos = F.row_number().over(Window.orderBy(*ordering))
     return top.select(pos.cast("int").alias("position"), "customer_id", "name", "region", "total_spend", "churned")
 

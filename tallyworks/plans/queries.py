@@ -58,8 +58,17 @@ def _monthly(spark, d) -> DataFrame:
     return marts.monthly_revenue(_enriched(spark, d))
 
 
+def _activity(spark, d) -> DataFrame:
+    """Per-customer spend and churn, aggregated before the joins."""
+    return marts.customer_activity_from_parts(
+        cleaning.clean_orders(_orders(spark, d)),
+        cleaning.clean_customers(_customers(spark, d)),
+        _products(spark, d),
+    )
+
+
 def _top(spark, d) -> DataFrame:
-    return marts.top_customers(_enriched(spark, d))
+    return marts.top_of(_activity(spark, d))
 
 
 def _regional(spark, d) -> DataFrame:
@@ -268,7 +277,7 @@ def active_customers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def churn_flags(spark: SparkSession, d: str) -> DataFrame:
-    return marts.churn_flags(_enriched(spark, d))
+    return _activity(spark, d)
 
 
 def top_customers(spark: SparkSession, d: str) -> DataFrame:

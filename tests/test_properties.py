@@ -12,7 +12,14 @@ from tallyworks.functions.money import coerce_amount
 from tallyworks.functions.text import null_token
 from tallyworks.operators.cleaning import clean_customers, clean_orders, drop_keyless_orders, impute_amount
 from tallyworks.operators.enrich import enrich_orders
-from tallyworks.operators.marts import category_performance, monthly_revenue, regional_analysis, top_customers
+from tallyworks.operators.marts import (
+    category_performance,
+    customer_activity,
+    customer_activity_from_parts,
+    monthly_revenue,
+    regional_analysis,
+    top_customers,
+)
 from tallyworks.sources import tables
 
 
@@ -79,3 +86,10 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _physical(done)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,completed)]" in plan
     assert "ReadSchema: struct<order_id:bigint,status:string>" in plan
+
+
+def test_activity_before_joins_equals_activity_of_enriched_rows_on_odd_tables(raw):
+    customers, orders, products = raw
+    c, o = clean_customers(customers), clean_orders(orders)
+    expected = _rows(customer_activity(enrich_orders(o, c, products)))
+    assert _rows(customer_activity_from_parts(o, c, products)) == expected

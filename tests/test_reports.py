@@ -174,3 +174,17 @@ def test_top_k_ties_go_to_smaller_ids(spark):
     enriched = enrich.enrich_orders(cleaning.clean_orders(orders), cleaning.clean_customers(customers), edge_products(spark))
     top = marts.top_customers(enriched).orderBy("position").collect()
     assert [r["customer_id"] for r in top] == list(range(1, 11))
+
+
+@pytest.mark.parametrize("strict_keys", [False, True])
+def test_activity_before_joins_equals_activity_of_enriched_rows(spark, edge, strict_keys):
+    customers, orders, _ = edge
+    products = edge_products(spark)
+    enriched = enrich.enrich_orders(orders, customers, products, strict_keys=strict_keys)
+    cols = ("customer_id", "name", "region", "total_spend", "churned")
+    expected = rows(marts.customer_activity(enriched), *cols)
+    got = rows(marts.customer_activity_from_parts(orders, customers, products, strict_keys=strict_keys), *cols)
+    assert got == expected
+    assert rows(marts.top_of(marts.customer_activity_from_parts(orders, customers, products)), "position",
+                "customer_id") == rows(marts.top_customers(enrich.enrich_orders(orders, customers, products)),
+                                       "position", "customer_id")
