@@ -216,8 +216,8 @@ def impute_amount(
 
     The medians are small (one row per product, one row overall); the orders
     meet them in a join that Catalyst broadcasts when the product table is
-    under the broadcast threshold, and the one-row global median is always
-    broadcast.
+    under the broadcast threshold; the one-row global median is read as a
+    scalar subquery.
     """
     pm, gm = median_fills(orders, amount, money_type, approx)
     df = orders.withColumn("_amt", coerce_amount(amount, money_type))
@@ -225,7 +225,7 @@ def impute_amount(
         df = df.join(pm, "product", "left")
     else:
         df = df.withColumn("_pmed", F.lit(None).cast(money_type))
-    df = df.join(F.broadcast(gm), how="left")
+    df = df.withColumn("_gmed", gm.select("_gmed").scalar())
     df = df.withColumn(amount, F.coalesce("_amt", "_pmed", "_gmed"))
     if fill_column:
         df = df.withColumn(

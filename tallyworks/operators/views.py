@@ -66,12 +66,12 @@ def resolve_periods(monthly: DataFrame, requests: DataFrame) -> DataFrame:
     and ``_to`` to the request columns.
     """
     p = _periods(monthly)
-    overall = p.agg(F.min("_y").alias("_earliest"), F.count(F.lit(1)).alias("_n_all"))
+    overall = p.agg(F.struct(F.min("_y").alias("_earliest"), F.count(F.lit(1)).alias("_n_all"))).scalar()
     per_year = p.groupBy("_y").agg(
         F.min("_m").alias("_smin"), F.max("_m").alias("_smax"), F.collect_set("_m").alias("_months")
     )
-    r = requests.crossJoin(F.broadcast(overall)).where(F.col("_n_all") > 0)
-    r = r.withColumn("_year", F.coalesce(F.col("year"), F.col("_earliest")))
+    r = requests.withColumn("_overall", overall).where(F.col("_overall._n_all") > 0)
+    r = r.withColumn("_year", F.coalesce(F.col("year"), F.col("_overall._earliest"))).drop("_overall")
     r = r.join(F.broadcast(per_year), r["_year"] == per_year["_y"], "left")
 
     def resolved(bound: str, fallback: str):
@@ -83,7 +83,7 @@ def resolve_periods(monthly: DataFrame, requests: DataFrame) -> DataFrame:
         )
 
     r = r.withColumn("_from", resolved("from_month", "_smin")).withColumn("_to", resolved("to_month", "_smax"))
-    return r.drop("_earliest", "_n_all", "_y", "_smin", "_smax", "_months")
+    return r.drop("_y", "_smin", "_smax", "_months")
 
 
 def _one_request(monthly: DataFrame, year, from_month, to_month) -> DataFrame:
