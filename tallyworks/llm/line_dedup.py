@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.text import ascii_lower, join_rows, row_key, with_computed
-from tallyworks.plans.workspace import run_dir
+from tallyworks.plans.workspace import cut_lineage, run_dir
 
 #: What a line's key loses at both ends: space, tab, line feed, vertical tab, form feed, return.
 _EDGE = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -102,16 +102,27 @@ class LineRuns:
 
 
 def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(key_a, key_b, doc_id)``: each long enough line key of a document once."""
-    hashes = F.array_distinct(F.transform(_lines(F.col("text")), lambda line: _line_hash(line, min_chars)))
-    return docs.select("doc_id", F.explode_outer(hashes).alias("_key")).where(F.col("_key").isNotNull()).select("_key.*", "doc_id")
+    """Every line of ``docs`` whose key is long enough: ``doc_id, text_key``, its
+    number ``at`` from 0, the key's hash, and whether it is the text's ``first`` line with that key."""
+    hashes = F.transform(_lines(F.col("text")), lambda line, i: F.struct(_line_hash(line, min_chars).alias("key"), i.alias("at")))
+    ordered = F.sort_array(F.filter(hashes, lambda line: line["key"].isNotNull()))
+    rows = with_computed(docs.select("doc_id", row_key(F.col("text")).alias("text_key"), "text"), _sorted=ordered).drop("text")
+    before = F.concat(F.array(F.lit(None)), F.slice(F.transform("_sorted", lambda line: line["key"]), F.lit(1), F.greatest(F.size("_sorted") - 1, F.lit(0))))
+    marked = F.zip_with("_sorted", before, lambda line, last: F.struct(line["key"].alias("key"), line["at"].alias("at"), (~line["key"].eqNullSafe(last)).alias("first")))
+    return (
+        rows.select("doc_id", "text_key", F.explode_outer(marked).alias("_line"))
+        .select("doc_id", "text_key", "_line.*").where(F.col("key").isNotNull())
+        .select("doc_id", "text_key", "at", "first", "key.*")
+    )
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:
-    """``(key_a, key_b, last_doc)`` of every line key held by ``min_docs`` documents or more.
+    """``doc_id, text_key, at`` of each line to drop: its key is in ``min_docs``
+    documents or more, and one of them has a larger id.
 
     The line keys of all documents are written once, laid out in ``batches``
-    folders, which then enter the store one after the other.
+    folders, which enter the store one after the other and are read again to
+    find the lines of the repeated keys.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "line-runs")
@@ -120,8 +131,10 @@ def repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batc
     staged = spark.read.schema(keys.schema).parquet(f"{folder}/keys")
     runs = LineRuns(spark, folder, min_docs)
     for batch in range(batches):
-        runs.add(staged.where(F.col("batch") == batch).drop("batch"))
-    return runs.merged().where(F.col("n_docs") >= min_docs).select(*_KEY, "last_doc")
+        runs.add(staged.where((F.col("batch") == batch) & F.col("first")).select(*_KEY, "doc_id"))
+    # Written down, so that the join below reads plain exchanges and can split a line that is everywhere.
+    repeated = cut_lineage(runs.merged().where(F.col("n_docs") >= min_docs).select(*_KEY, "last_doc"))
+    return staged.join(repeated, list(_KEY)).where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))).select("doc_id", "text_key", "at")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4) -> DataFrame:
@@ -137,18 +150,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     counts as a document, so rows that repeat an id each keep or lose their
     lines by that id; a null id ranks below all others.  No rows give no rows.
     """
-    repeated = repeated_lines(docs, min_docs, min_chars, batches)
-    hashes = F.transform(_lines(F.col("text")), lambda line: _line_hash(line, min_chars))
-    held = (
-        docs.select("doc_id", row_key(F.col("text")).alias("text_key"), F.posexplode_outer(hashes).alias("_at", "_key"))
-        .where(F.col("_key").isNotNull())
-        .select("doc_id", "text_key", "_at", "_key.*")
-    )
     drops = (
-        held.join(repeated, list(_KEY))
-        .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
+        repeated_lines(docs, min_docs, min_chars, batches)
         .groupBy("doc_id", "text_key")
-        .agg(F.sort_array(F.collect_set("_at")).alias("_gone"))
+        .agg(F.sort_array(F.collect_set("at")).alias("_gone"))
     )
     rows = with_computed(join_rows(docs, drops, "left"), _lines=_lines(F.col("text")))
     rows = rows.withColumn("_gone", F.coalesce("_gone", F.array().cast("array<int>"))).withColumn("n_lines", F.size("_lines").cast("long"))
