@@ -120,15 +120,15 @@ def repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batc
     """``doc_id, text_key, at`` of each line to drop: its key is in ``min_docs``
     documents or more, and one of them has a larger id.
 
-    The line keys of all documents are written once, laid out in ``batches``
-    folders, which enter the store one after the other and are read again to
-    find the lines of the repeated keys.
+    The line keys of all documents are written once, each task's sorted by batch.
+    The batches enter the store one after the other, each reading its own pages,
+    and the keys are read again to find the lines of the repeated ones.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "line-runs")
     keys = line_keys(docs, min_chars).withColumn("batch", F.pmod(F.hash("doc_id"), F.lit(batches)))
-    keys.write.partitionBy("batch").parquet(f"{folder}/keys")
-    staged = spark.read.schema(keys.schema).parquet(f"{folder}/keys")
+    keys.sortWithinPartitions("batch").write.parquet(f"{folder}/keys")
+    staged = spark.read.parquet(f"{folder}/keys")
     runs = LineRuns(spark, folder, min_docs)
     for batch in range(batches):
         runs.add(staged.where((F.col("batch") == batch) & F.col("first")).select(*_KEY, "doc_id"))
