@@ -155,14 +155,17 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_set("at")).alias("_gone"))
     )
-    rows = with_computed(join_rows(docs, drops, "left"), _lines=_lines(F.col("text")))
+    # The row travels as one column, so that no name in it can clash.
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc"))
+    rows = with_computed(join_rows(whole, drops, "left"), _lines=_lines(F.col("text")))
     rows = rows.withColumn("_gone", F.coalesce("_gone", F.array().cast("array<int>"))).withColumn("n_lines", F.size("_lines").cast("long"))
     # The kept lines are the stretches between neighbours of [-1, *gone, n_lines].
     before = F.concat(F.array(F.lit(-1)), F.col("_gone"))
     after = F.concat(F.col("_gone"), F.array(F.col("n_lines").cast("int")))
     kept = F.flatten(F.zip_with(before, after, lambda a, b: F.slice(F.col("_lines"), a + 2, b - a - 1)))
+    counts = ["n_lines", "n_dropped"]
     return (
         rows.withColumn("n_dropped", F.size("_gone").cast("long"))
         .withColumn("text", F.when(F.col("n_dropped") == 0, F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")))
-        .drop("_lines", "_gone")
+        .select(*["text" if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns if c not in counts], *counts)
     )

@@ -67,7 +67,7 @@ def _repeats(sorted_keys: str, shift: Column) -> Column:
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the counts and ratios that rules can bound.
+    """``docs`` with the counts and ratios that rules can bound; ``docs`` may have no column of their names or with a leading ``_``, but ``_doc`` and ``_text``.
 
     Counts: ``n_words`` (runs of anything but ASCII white space), ``word_chars``,
     ``n_symbols`` (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines with a

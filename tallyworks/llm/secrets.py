@@ -56,8 +56,8 @@ def literal_score(literal: str) -> float:
         return 0.0
     counts = Counter(literal)
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    kinds = sum(any(test(c) for c in counts) for test in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
-    return min(1.0, entropy / 3.5) * (1.0 if kinds > 1 else 0.4)
+    mixed = any(map(str.isdigit, counts)) and any(map(str.isalpha, counts))
+    return min(1.0, entropy / 3.5) * (1.0 if mixed else 0.4)
 
 
 def assigned_literals(text: str, least: float = 0.5) -> list[tuple[int, int]]:
