@@ -4,11 +4,13 @@ Every file carries its own header, in any column order and possibly without
 an optional column, so columns bind by name per file.  The reader stays
 distributed however many files and layouts there are:
 
-* lines are read with the text source, which splits large files;
+* lines are read with the text source, which splits large files; with
+  ``multi_line`` a record may span lines inside quotes, and a file is read
+  whole, since only its start tells which line breaks are quoted;
 * each file's header is its first line: among the rows of a file's first
   block, the one with the lowest ``monotonically_increasing_id`` (ids follow
   scan order within a partition);
-* data lines are parsed with ``from_csv`` (comma separator, double-quote
+* lines are parsed as wide as the widest header with ``from_csv`` (comma separator, double-quote
   quoting with doubled quotes, outer spaces kept, short rows padded with
   nulls, surplus fields dropped) and each named column is picked by its
   position in that file's header.
@@ -25,10 +27,13 @@ non-null id fails the job when the rows are computed (``raise_error``).
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import NULL_TOKENS, null_token
+from tallyworks.plans.workspace import cut_lineage
 
 CUSTOMER_EXPORT_COLUMNS = ("customer_id", "name", "email", "region", "signup_date")
 ORDER_EXPORT_COLUMNS = ("order_id", "customer_id", "product", "amount", "order_date", "status")
@@ -52,8 +57,11 @@ EXPECTED_COLUMNS = {
     ),
 }
 
-# Widest row the parser keeps; further fields are surplus and dropped.
-MAX_FIELDS = 64
+# One CSV record: runs without quotes or line feeds, and quoted stretches with anything in them.
+_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+
+# Headers, one row per file, are broadcast up to this many files.
+_BROADCAST_FILES = 50_000
 
 _CSV_OPTIONS = {
     "sep": ",",
@@ -71,24 +79,23 @@ class EmptyInputError(ValueError):
     """An input file has no bytes at all."""
 
 
-def _fields_schema() -> str:
-    return ", ".join(f"_f{i} STRING" for i in range(MAX_FIELDS))
-
-
-def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _fields_schema(), _CSV_OPTIONS)
-    return F.array(*[parsed[f"_f{i}"] for i in range(MAX_FIELDS)])
+def _fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV line; missing ones are null, further ones dropped."""
+    parsed = F.from_csv(line, ", ".join(f"_f{i} STRING" for i in range(width)), _CSV_OPTIONS)
+    return F.array(*[parsed[f"_f{i}"] for i in range(width)])
 
 
 def check_input_files(spark: SparkSession, path: str, glob: str | None = None) -> None:
-    """Fail on a missing path or a zero-byte file (lists files, reads no data)."""
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    listing = reader.load(path).select("path", "length")
-    empty = listing.where(F.col("length") == 0).select("path").limit(1).collect()
-    if empty:
-        raise EmptyInputError(f"input file is empty: {empty[0]['path']}")
+    """Fail on a missing path, a folder without a matching file or a zero-byte file (lists files, reads no data)."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status for top in fs.globStatus(target) or [] for status in fs.listStatus(top.getPath())]
+    files = [f for f in found if f.isFile() and not f.getPath().getName().startswith(("_", ".")) and (not glob or fnmatch(f.getPath().getName(), glob))]
+    if not files:
+        raise FileNotFoundError(f"no input file {glob or ''} at {path}")
+    for file in files:
+        if file.getLen() == 0:
+            raise EmptyInputError(f"input file is empty: {file.getPath()}")
 
 
 def whole_number(raw: Column, what: str) -> Column:
@@ -101,6 +108,20 @@ def whole_number(raw: Column, what: str) -> Column:
     )
 
 
+def _file_lines(spark: SparkSession, path: str, glob: str | None, multi_line: bool) -> DataFrame:
+    """``value, _file, file_name, _id``: the lines or records of every file, ``_id`` rising within a file;
+    ``_first`` tells whether the row can be a file's header."""
+    reader = spark.read.format("text").option("wholetext", multi_line)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    names = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_name").alias("file_name")]
+    if not multi_line:
+        block = (F.col("_metadata.file_block_start") == 0).alias("_first")
+        return reader.load(path).select("value", *names, F.monotonically_increasing_id().alias("_id"), block)
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0))).alias("_id", "value")
+    return reader.load(path).select(*names, records).withColumn("_first", F.col("_id") == 0)
+
+
 def read_export_files(
     spark: SparkSession,
     path: str,
@@ -108,27 +129,20 @@ def read_export_files(
     id_columns,
     glob: str | None = None,
     tokens=NULL_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Rows of every CSV file under ``path``: file_name + ``columns`` by name."""
     check_input_files(spark, path, glob)
-    reader = spark.read.format("text")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    lines = reader.load(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    headers = (
-        lines.where(F.col("_start") == 0)
-        .groupBy("_file")
-        .agg(F.min_by("value", "_id").alias("_header"), F.min("_id").alias("_header_id"))
-        .select("_file", "_header_id", _fields(F.col("_header")).alias("_names"))
+    lines = _file_lines(spark, path, glob, multi_line)
+    headers = cut_lineage(
+        lines.where("_first").groupBy("_file").agg(F.min_by("value", "_id").alias("_header"), F.min("_id").alias("_header_id"))
     )
+    files, width = headers.agg(F.count(F.lit(1)), F.max(F.size(F.split("_header", ",")))).first()
+    headers = headers.select("_file", "_header_id", _fields(F.col("_header"), width or 1).alias("_names"))
+    if files <= _BROADCAST_FILES:
+        headers = F.broadcast(headers)
     data = lines.join(headers, "_file").where((F.col("_id") != F.col("_header_id")) & (F.col("value") != ""))
-    data = data.withColumn("_values", _fields(F.col("value")))
+    data = data.withColumn("_values", _fields(F.col("value"), width or 1))
 
     def pick(name: str) -> Column:
         pos = F.array_position(F.col("_names"), F.lit(name))
@@ -141,8 +155,12 @@ def read_export_files(
     return data.select(*out)
 
 
-def read_customer_exports(spark: SparkSession, path: str, glob: str | None = "customers_*.csv") -> DataFrame:
-    return read_export_files(spark, path, CUSTOMER_EXPORT_COLUMNS, ("customer_id",), glob)
+def read_customer_exports(
+    spark: SparkSession, path: str, glob: str | None = "customers_*.csv", multi_line: bool = False, more_columns=()
+) -> DataFrame:
+    return read_export_files(
+        spark, path, (*CUSTOMER_EXPORT_COLUMNS, *more_columns), ("customer_id",), glob, multi_line=multi_line
+    )
 
 
 def read_order_exports(spark: SparkSession, path: str, glob: str | None = "orders_*.csv") -> DataFrame:
