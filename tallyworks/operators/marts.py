@@ -50,13 +50,13 @@ def churn_cutoff(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame
     )
 
 
-def recent_completed_orders(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """Completed rows dated on or after the churn cutoff (none when no date)."""
-    cutoff = churn_cutoff(enriched, churn_days).select("cutoff_date")
-    done = completed_orders(enriched)
-    return done.join(F.broadcast(cutoff), done["order_date"] >= cutoff["cutoff_date"]).select(
-        "order_id", "customer_id", "order_date", "amount"
-    )
+def recent_completed_orders(enriched: DataFrame, churn_days: int = CHURN_DAYS, dates: DataFrame | None = None) -> DataFrame:
+    """Completed rows dated on or after the churn cutoff (none when no date).
+
+    The cutoff is a scalar subquery over ``dates``: the same orders with their
+    status and date, for callers who have them without the joins behind ``enriched``."""
+    cutoff = churn_cutoff(enriched if dates is None else dates, churn_days).select("cutoff_date").scalar()
+    return completed_orders(enriched).where(F.col("order_date") >= cutoff).select("order_id", "customer_id", "order_date", "amount")
 
 
 def active_customers(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
@@ -168,10 +168,14 @@ def category_performance(enriched: DataFrame) -> DataFrame:
     )
 
 
-def customers_by_region(customers: DataFrame) -> DataFrame:
-    """Exact distinct non-null customer ids per cleaned region (0 allowed)."""
+def customers_by_region(customers: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """Exact distinct non-null customer ids per cleaned region (0 allowed).
+
+    ``unique_ids``: the table holds each id once, as deduplicated customers do, so
+    a plain count is enough; without signup dates there is no deduplication."""
     c = blank_as_null(customers).where(F.col("region").isNotNull())
-    return c.groupBy("region").agg(F.count_distinct("customer_id").alias("number_of_customers"))
+    ids = F.count("customer_id") if unique_ids else F.count_distinct("customer_id")
+    return c.groupBy("region").agg(ids.alias("number_of_customers"))
 
 
 def approx_customers_by_region(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -189,14 +193,16 @@ def orders_by_region(enriched: DataFrame) -> DataFrame:
     )
 
 
-def regional_analysis(customers: DataFrame, enriched: DataFrame, approx: bool = False) -> DataFrame:
+def regional_analysis(
+    customers: DataFrame, enriched: DataFrame, approx: bool = False, unique_ids: bool = False
+) -> DataFrame:
     """Customers, completed orders, revenue and revenue per customer by region.
 
     Both sides are aggregated before they meet, so the join is between two
     tables with one row per region.  Regions present only on the order side
     drop out; a region without orders shows 0 orders and 0.0 revenue.
     """
-    cust = approx_customers_by_region(customers) if approx else customers_by_region(customers)
+    cust = approx_customers_by_region(customers) if approx else customers_by_region(customers, unique_ids)
     orders = orders_by_region(enriched)
     joined = cust.join(orders, "region", "left")
     n_orders = F.coalesce(F.col("number_of_orders"), F.lit(0)).cast("long")

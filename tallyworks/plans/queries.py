@@ -10,6 +10,8 @@ of a typical request; the operators accept any.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tallyworks.functions.money import coerce_amount as coerce_amount_expr
 from tallyworks.functions.text import email_is_valid, null_token, region_or_unknown, strip_ws
 from tallyworks.functions.text import normalize_status as status_expr
 from tallyworks.operators import cleaning, enrich, free_dates, marts, quality, views
-from tallyworks.plans import jobs
+from tallyworks.plans import jobs, upserts
 from tallyworks.plans.workspace import run_dir
 from tallyworks.sources import tables
 from tallyworks.sources.csv_export import validate_export_headers
@@ -54,8 +56,23 @@ def _enriched(spark, d, strict_keys: bool = False) -> DataFrame:
     )
 
 
+def _dated(spark, d) -> DataFrame:
+    """Kept orders with parsed dates and statuses, amounts not filled: no join and no median."""
+    return cleaning.prepare_orders(_orders(spark, d))
+
+
+def _with_catalog(orders: DataFrame, spark, d) -> DataFrame:
+    """Orders with their catalog rows only.  Customers match at most once by id, so
+    reports that show no customer column come out the same without them."""
+    return enrich.add_catalog(enrich.blank_as_null(orders), _products(spark, d))
+
+
+def _cataloged(spark, d) -> DataFrame:
+    return _with_catalog(cleaning.clean_orders(_orders(spark, d)), spark, d)
+
+
 def _monthly(spark, d) -> DataFrame:
-    return marts.monthly_revenue(_enriched(spark, d))
+    return marts.monthly_revenue(_cataloged(spark, d))
 
 
 def _activity(spark, d) -> DataFrame:
@@ -72,7 +89,7 @@ def _top(spark, d) -> DataFrame:
 
 
 def _regional(spark, d) -> DataFrame:
-    return marts.regional_analysis(cleaning.clean_customers(_customers(spark, d)), _enriched(spark, d))
+    return marts.regional_analysis(cleaning.clean_customers(_customers(spark, d)), _enriched(spark, d), unique_ids=True)
 
 
 def _distinct_map(df: DataFrame, column: str, out: str, expr) -> DataFrame:
@@ -202,7 +219,7 @@ def null_profile(spark: SparkSession, d: str) -> DataFrame:
 def row_count_audit(spark: SparkSession, d: str) -> DataFrame:
     c, o = _customers(spark, d), _orders(spark, d)
     return quality.row_count_audit(c, cleaning.clean_customers(c), "customers", True).unionByName(
-        quality.row_count_audit(o, cleaning.clean_orders(o), "orders", False)
+        quality.row_count_audit(o, cleaning.prepare_orders(o), "orders", False)
     )
 
 
@@ -224,11 +241,13 @@ def join_orders_customers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def unmatched_customer_count(spark: SparkSession, d: str) -> DataFrame:
-    return quality.unmatched_customer_count(join_orders_customers(spark, d))
+    return quality.unmatched_customer_count(
+        enrich.join_orders_customers(_dated(spark, d), cleaning.clean_customers(_customers(spark, d)))
+    )
 
 
 def unmatched_product_count(spark: SparkSession, d: str) -> DataFrame:
-    return quality.unmatched_product_count(_enriched(spark, d))
+    return quality.unmatched_product_count(_with_catalog(_dated(spark, d), spark, d))
 
 
 def input_validation(spark: SparkSession, d: str) -> DataFrame:
@@ -261,19 +280,19 @@ def customer_spend(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_order_date(spark: SparkSession, d: str) -> DataFrame:
-    return marts.latest_order_date(_enriched(spark, d))
+    return marts.latest_order_date(_dated(spark, d))
 
 
 def churn_cutoff(spark: SparkSession, d: str) -> DataFrame:
-    return marts.churn_cutoff(_enriched(spark, d))
+    return marts.churn_cutoff(_dated(spark, d))
 
 
 def recent_completed_orders(spark: SparkSession, d: str) -> DataFrame:
-    return marts.recent_completed_orders(_enriched(spark, d))
+    return marts.recent_completed_orders(_cataloged(spark, d), dates=_dated(spark, d))
 
 
 def active_customers(spark: SparkSession, d: str) -> DataFrame:
-    return marts.active_customers(_enriched(spark, d))
+    return marts.active_customers(_dated(spark, d))
 
 
 def churn_flags(spark: SparkSession, d: str) -> DataFrame:
@@ -285,11 +304,11 @@ def top_customers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, d: str) -> DataFrame:
-    return marts.category_performance(_enriched(spark, d))
+    return marts.category_performance(_cataloged(spark, d))
 
 
 def customers_by_region(spark: SparkSession, d: str) -> DataFrame:
-    return marts.customers_by_region(cleaning.clean_customers(_customers(spark, d)))
+    return marts.customers_by_region(cleaning.clean_customers(_customers(spark, d)), unique_ids=True)
 
 
 def approx_customers_by_region(spark: SparkSession, d: str) -> DataFrame:
@@ -311,7 +330,7 @@ def revenue_per_customer(spark: SparkSession, d: str) -> DataFrame:
 # --- dashboard views ------------------------------------------------------------------
 
 def category_revenue_series(spark: SparkSession, d: str) -> DataFrame:
-    return views.category_revenue_series(marts.category_performance(_enriched(spark, d)))
+    return views.category_revenue_series(marts.category_performance(_cataloged(spark, d)))
 
 
 def revenue_years(spark: SparkSession, d: str) -> DataFrame:
@@ -406,18 +425,29 @@ def mart_json_export(spark: SparkSession, d: str) -> DataFrame:
 
 # --- incremental merges --------------------------------------------------------------------
 
-def customer_upsert_merge(spark: SparkSession, d: str) -> DataFrame:
-    """Daily customer merge, catching up every loaded day into a new store."""
-    from tallyworks.plans import upserts
+def _day_cuts(arrivals: DataFrame, column: str) -> list:
+    """Days up to which to merge: the quarters of the rows, the middle one twice, then everything."""
+    days = arrivals.agg(F.percentile_approx(F.unix_date(F.to_date(column)), [0.25, 0.5, 0.75])).first()[0] or []
+    cuts = [date(1970, 1, 1) + timedelta(days=d) for d in days]
+    return [*cuts[:2], *cuts[1:], None]
 
-    return upserts.merge_customer_days(spark, _customers(spark, d), run_dir(spark, "customer_store"))
+
+def customer_upsert_merge(spark: SparkSession, d: str) -> DataFrame:
+    """Customer merges over all loaded days: several batches into one store,
+    one of them run twice."""
+    store, records = run_dir(spark, "customer_store"), _customers(spark, d)
+    for day in _day_cuts(records, "loaded_at"):
+        merged = upserts.merge_customer_days(spark, records, store, day, last_day_complete=True)
+    return merged
 
 
 def monthly_revenue_upsert(spark: SparkSession, d: str) -> DataFrame:
-    """Daily monthly-revenue restatement, catching up every arrival day.
+    """Monthly revenue restated over all arrival days: several batches into
+    one store, one of them run twice.
 
     Customer records are not read: they never change how many order rows
     there are, so they play no part in monthly revenue."""
-    from tallyworks.plans import upserts
-
-    return upserts.merge_monthly_revenue(spark, _orders(spark, d), _products(spark, d), run_dir(spark, "monthly_store"))
+    store, orders, products = run_dir(spark, "monthly_store"), _orders(spark, d), _products(spark, d)
+    for day in _day_cuts(orders, "ingested_at"):
+        merged = upserts.merge_monthly_revenue(spark, orders, products, store, day, last_day_complete=True)
+    return merged
