@@ -74,6 +74,49 @@ def parse_signup_date(c, forms=SIGNUP_DATE_FORMS) -> Column:
     return F.coalesce(iso_date, iso_time, other)
 
 
+# Further signup forms for free-form text, after normalization: no weekday, no
+# ordinal endings, single spaces.  Two-digit years are 2000 to 2099.
+_FREE_DATE_FORMS = (
+    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    (r"^\d{4}\.\d{1,2}\.\d{1,2}$", "yyyy.M.d"),
+    (r"^\d{1,2}\.\d{1,2}\.\d{4}$", "M.d.yyyy"),
+    (r"^\d{1,2}\.\d{1,2}\.\d{4}$", "d.M.yyyy"),
+    (r"^\d{1,2}/\d{1,2}/\d{2}$", "M/d/yy"),
+    (r"^\d{1,2}/\d{1,2}/\d{2}$", "d/M/yy"),
+    (r"^\d{1,2}-\d{1,2}-\d{2}$", "M-d-yy"),
+    (r"^\d{1,2}-\d{1,2}-\d{2}$", "d-M-yy"),
+    (r"^[A-Za-z]{3} \d{1,2} \d{4}$", "MMM d yyyy"),
+    (r"^[A-Za-z]{4,9} \d{1,2} \d{4}$", "MMMM d yyyy"),
+    (r"^\d{1,2}-[A-Za-z]{3}-\d{4}$", "d-MMM-yyyy"),
+    (r"^\d{1,2}-[A-Za-z]{3}-\d{2}$", "d-MMM-yy"),
+    (r"^[A-Za-z]{3} \d{4}$", "MMM yyyy"),
+    (r"^[A-Za-z]{4,9} \d{4}$", "MMMM yyyy"),
+    (r"^\d{4}-\d{2}$", "yyyy-MM"),
+    (r"^\d{4}$", "yyyy"),
+)
+_WEEKDAY = r"(?i)^(mon|tue|tues|wed|wednes|thu|thur|thurs|fri|sat|satur|sun)(day)?[,.]? +"
+_CLOCK = r"(?i)^(.*?\d)[T,]? ?(\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)? ?([ap]m)?(?: ?(?:Z|UTC|GMT|[+-]\d{2}:?\d{2}))?$"
+
+
+def guess_signup_date(c) -> Column:
+    """``parse_signup_date``, and for other text a guess at what was meant.
+
+    Weekdays, ordinal endings ('5th') and repeated spaces are passed over, a time of
+    day may follow the date, and two-digit years, dots and bare months or years
+    are read.  Relative words such as 'today' give null, so a rerun gives the same result.
+    """
+    s = strip_ws(_col(c))
+    plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(s, _WEEKDAY, ""), r"(?i)(\d)(st|nd|rd|th)\b", "$1"), r"\s+", " ")
+    timed = plain.rlike(_CLOCK)
+    day = _by_forms(F.when(timed, F.rtrim(F.regexp_extract(plain, _CLOCK, 1))).otherwise(plain), SIGNUP_DATE_FORMS + _FREE_DATE_FORMS)
+    hour, minute, second = (F.coalesce(F.regexp_extract(plain, _CLOCK, i).try_cast("int"), F.lit(0)) for i in (2, 3, 4))
+    half = F.lower(F.regexp_extract(plain, _CLOCK, 5))
+    hour = F.when(half == "", hour).otherwise(hour % 12 + F.when(half == "pm", 12).otherwise(0))
+    valid = (hour < 24) & (minute < 60) & (second < 60)
+    moment = F.when(valid, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second.cast("decimal(18,6)")))
+    return F.coalesce(parse_signup_date(s), F.when(timed, moment).otherwise(day.cast("timestamp_ntz")))
+
+
 def year_month(d) -> Column:
     """'yyyy-MM' text of a date; null stays null."""
     return F.date_format(_col(d), "yyyy-MM")

@@ -92,8 +92,3 @@ def normalize_status(c, synonyms=None) -> Column:
     """Strip, lower-case, then map synonyms; unknown statuses pass through."""
     s = F.lower(strip_ws(c))
     return F.coalesce(F.try_element_at(status_map_expr(synonyms), s), s)
-
-
-def contains_ci(haystack, needle: str) -> Column:
-    """Case-insensitive literal substring test (no pattern characters)."""
-    return F.instr(F.lower(_col(haystack)), needle.lower()) > 0

@@ -11,6 +11,7 @@ from the raw scan) and stops the reports from re-running the cleaning.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.cleaning import clean_customers, clean_orders
 from tallyworks.operators.enrich import add_catalog, join_orders_customers
 from tallyworks.operators.marts import category_performance, monthly_revenue, regional_analysis, top_customers
-from tallyworks.operators.quality import cleaning_report
+from tallyworks.operators.quality import cleaning_report, flag_orders
 from tallyworks.schemas import (
     CLEAN_CUSTOMERS,
     CLEAN_ORDERS,
@@ -193,3 +194,17 @@ def full_refresh(
         write_parquet(df, path)
         staged[name] = spark.read.parquet(path)
     return export_all(spark, staged["raw_customers"], staged["raw_orders"], products, out_dir, fmt="csv")
+
+
+def quarantine_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+    """Write raw order rows to ``accepted`` and ``quarantined`` tables and return the quarantined ones.
+
+    The rows are checked and written in one pass, laid out by verdict: ``out_dir/verdict=accepted`` and
+    ``out_dir/verdict=quarantined``.  A later run replaces both.
+    """
+    flagged = flag_orders(orders, customers, products)
+    flags = [F.col(c) for c in flagged.columns if c not in orders.columns]
+    verdict = F.when(reduce(or_, flags), "quarantined").otherwise("accepted")
+    flagged.withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict").parquet(out_dir)
+    stored = spark.read.schema(flagged.schema.add("verdict", "string")).parquet(out_dir)
+    return stored.where(F.col("verdict") == "quarantined").drop("verdict")

@@ -15,13 +15,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import guess_signup_date
 from tallyworks.functions.dates import parse_order_date as order_date_expr
 from tallyworks.functions.dates import parse_signup_date as signup_date_expr
 from tallyworks.functions.dates import year_month
 from tallyworks.functions.money import coerce_amount as coerce_amount_expr
 from tallyworks.functions.text import email_is_valid, null_token, region_or_unknown, strip_ws
 from tallyworks.functions.text import normalize_status as status_expr
-from tallyworks.operators import cleaning, enrich, free_dates, marts, quality, views
+from tallyworks.operators import cleaning, corrections, enrich, history, marts, quality, views
 from tallyworks.plans import jobs, upserts
 from tallyworks.plans.workspace import run_dir
 from tallyworks.sources import tables
@@ -132,7 +133,7 @@ def parse_order_date(spark: SparkSession, d: str) -> DataFrame:
 
 
 def signup_date_free_parse(spark: SparkSession, d: str) -> DataFrame:
-    return free_dates.free_signup_dates(_customers(spark, d))
+    return _distinct_map(_customers(spark, d), "signup_date", "signup_ts", lambda c: guess_signup_date(null_token(c)))
 
 
 def coerce_amount(spark: SparkSession, d: str) -> DataFrame:
@@ -327,6 +328,42 @@ def revenue_per_customer(spark: SparkSession, d: str) -> DataFrame:
     return marts.revenue_per_customer(_regional(spark, d))
 
 
+# --- corrections, history and cohorts ---------------------------------------------------
+
+def order_correction_latest(spark: SparkSession, d: str) -> DataFrame:
+    return corrections.latest_corrections(cleaning.clean_orders(_orders(spark, d)))
+
+
+def late_arrival_profile(spark: SparkSession, d: str) -> DataFrame:
+    return corrections.late_arrivals(_dated(spark, d))
+
+
+def revenue_restatement_report(spark: SparkSession, d: str) -> DataFrame:
+    return corrections.revenue_restatement(cleaning.clean_orders(_orders(spark, d)), _products(spark, d))
+
+
+def customer_cohort_retention(spark: SparkSession, d: str) -> DataFrame:
+    return corrections.cohort_retention(enrich.completed_orders(_cataloged(spark, d)))
+
+
+def customer_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.customer_history(_customers(spark, d))
+
+
+def region_revenue_at_order_time(spark: SparkSession, d: str) -> DataFrame:
+    return history.region_at_order_time(_enriched(spark, d), customer_history(spark, d))
+
+
+def unmatched_product_report(spark: SparkSession, d: str) -> DataFrame:
+    return quality.unmatched_products(cleaning.clean_orders(_orders(spark, d)), _products(spark, d))
+
+
+def order_quarantine_job(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.quarantine_job(
+        spark, _orders(spark, d), _customers(spark, d), _products(spark, d), run_dir(spark, "quarantine")
+    )
+
+
 # --- dashboard views ------------------------------------------------------------------
 
 def category_revenue_series(spark: SparkSession, d: str) -> DataFrame:
