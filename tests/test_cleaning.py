@@ -33,16 +33,16 @@ def test_clean_customers_edge_rules(spark):
     assert rows[1]["email"] == "old@example.com"
 
 
-def test_clean_customers_unit_cases(spark):
-    # The second record has no usable email or region and the later date.
-    text = 'customer_id,name,email,region,signup_date\n1, Alice,ALICE@EXAMPLE.COM, North,2024-01-01\n1,Alice ,,,2024-02-01\n'
-    schema = RAW_CUSTOMERS
-    out = cleaning.clean_customers(frame(spark, text, schema).drop("loaded_at")).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r["name"], r["email"], r["region"], r["signup_date"], r["is_valid_email"]) == (
-        "Alice", None, "Unknown", dt.datetime(2024, 2, 1), False
-    )
+def test_later_record_replaces_the_whole_earlier_one(spark):
+    rows = [
+        (31, "Ines Roca", "ines@shop.example", "East", "03/09/2022", dt.datetime(2023, 5, 1)),
+        (31, "\tInes R. ", "NO-MAIL", " \n", "2022-11-30", dt.datetime(2023, 4, 1)),
+        (44, "Otto", " Otto@Mail.Example ", "West ", None, dt.datetime(2023, 4, 1)),
+    ]
+    out = {r["customer_id"]: r for r in cleaning.clean_customers(spark.createDataFrame(rows, RAW_CUSTOMERS)).collect()}
+    # Nothing is filled in from the record that lost.
+    assert (out[31]["name"], out[31]["email"], out[31]["region"], out[31]["is_valid_email"]) == ("Ines R.", "no-mail", "Unknown", False)
+    assert (out[44]["email"], out[44]["region"], out[44]["is_valid_email"]) == ("otto@mail.example", "West", True)
 
 
 def test_dedup_matches_brute_force(spark):
@@ -91,13 +91,15 @@ def test_clean_orders_edge_rules(spark):
     assert {r["status"] for r in out} == {"completed", "on hold"}
 
 
-def test_clean_orders_unit_case(spark):
-    text = "order_id,customer_id,product,amount,order_date,status\n100,1,Widget A,100.0,2024-01-15,Done\n101,1,Widget A,,16/01/2024,pending \n"
+def test_refunds_keep_their_sign_and_gaps_take_the_product_median(spark):
+    text = (
+        "order_id,customer_id,product,amount,order_date,status\n"
+        "7,3,Lamp,-12.5,2023-7-4,REFUND\n8,3,Lamp,40,04/07/2023,In Progress\n9,,Lamp,n/a,07-04-2023,on hold\n"
+    )
     out = sorted(cleaning.clean_orders(frame(spark, text, RAW_ORDERS)).collect(), key=lambda r: r["order_id"])
-    assert [r["amount"] for r in out] == [Decimal("100.0000")] * 2
-    assert [r["order_date"] for r in out] == [dt.date(2024, 1, 15), dt.date(2024, 1, 16)]
-    assert [r["status"] for r in out] == ["completed", "pending"]
-    assert [r["order_year_month"] for r in out] == ["2024-01", "2024-01"]
+    assert [r["amount"] for r in out] == [Decimal("-12.5000"), Decimal("40.0000"), Decimal("13.7500")]
+    assert {r["order_date"] for r in out} == {dt.date(2023, 7, 4)}
+    assert [r["status"] for r in out][:2] == ["refunded", "pending"]
 
 
 def test_impute_fill_labels(spark):
