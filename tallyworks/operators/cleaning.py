@@ -165,7 +165,8 @@ def fills_from_tallies(tallies: DataFrame, has_product: bool = True, money_type=
     if has_product:
         known = tallies.where(F.col("product").isNotNull())
         pm = exact_median(known, "_amt", ["product"], out="_pmed", weight="_w", distinct_values=True)
-        pm = pm.select("product", _round_money(F.col("_pmed"), money_type).alias("_pmed"))
+        # Read by the fill and by the global median: one row per product, computed once.
+        pm = cut_lineage(pm.select("product", _round_money(F.col("_pmed"), money_type).alias("_pmed")))
         present = tallies.where(F.col("_amt").isNotNull()).select(F.col("_amt").alias("_v"), "_w")
         filled = (
             known.where(F.col("_amt").isNull())
