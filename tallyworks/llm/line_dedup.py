@@ -155,8 +155,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_set("at")).alias("_gone"))
     )
-    # The row travels as one column, so that no name in it can clash.
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc"))
+    # What else a row holds travels as one column, so that no name in it can clash.
+    whole = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc"))
     rows = with_computed(join_rows(whole, drops, "left"), _lines=_lines(F.col("text")))
     rows = rows.withColumn("_gone", F.coalesce("_gone", F.array().cast("array<int>"))).withColumn("n_lines", F.size("_lines").cast("long"))
     # The kept lines are the stretches between neighbours of [-1, *gone, n_lines].
