@@ -351,7 +351,7 @@ def customer_history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def region_revenue_at_order_time(spark: SparkSession, d: str) -> DataFrame:
-    return history.region_at_order_time(_enriched(spark, d), customer_history(spark, d))
+    return history.region_at_order_time(_enriched(spark, d), _customers(spark, d))
 
 
 def unmatched_product_report(spark: SparkSession, d: str) -> DataFrame:

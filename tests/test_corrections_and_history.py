@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from tallyworks.functions.dates import guess_signup_date
-from tallyworks.operators.history import customer_history
+from tallyworks.operators.history import customer_history, region_at_order_time
 from tallyworks.plans import jobs
 from tallyworks.plans import queries as Q
 from tallyworks.schemas import RAW_CUSTOMERS
@@ -107,6 +107,16 @@ def test_history_merges_equal_neighbours(spark):
     ]
 
 
+def test_orders_count_for_the_region_of_their_day(spark):
+    loads = [(None, "North", datetime(2024, 1, 5, 9)), (None, "South", datetime(2024, 1, 5, 9, 30)), (None, "West", datetime(2024, 1, 8, 23, 59)), (1, None, datetime(2024, 1, 9))]
+    records = spark.createDataFrame([(i, "Ann", None, region, None, at) for i, region, at in loads], RAW_CUSTOMERS)
+    days = [(None, 1), (None, 5), (None, 7), (None, 8), (None, None), (1, 3)]
+    orders = [(7, i, day and datetime(2024, 1, day).date(), "completed", "now", Decimal(2)) for i, day in days]
+    enriched = spark.createDataFrame(orders, "order_id long, customer_id long, order_date date, status string, region string, amount decimal(18,4)")
+    found = {tuple(r) for r in region_at_order_time(enriched, records).collect()}
+    assert found == {("North", "now", 1, 2.0), ("South", "now", 2, 4.0), ("West", "now", 2, 4.0), ("Unknown", "now", 1, 2.0)}
+
+
 def test_region_at_order_time_keeps_the_totals(spark, folder):
     now = {r.region: (r.number_of_orders, round(r.total_revenue, 4)) for r in Q.orders_by_region(spark, folder).collect()}
     rows = Q.region_revenue_at_order_time(spark, folder).collect()
