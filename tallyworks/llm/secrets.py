@@ -41,7 +41,11 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
     "credential": 0.9, "credentials": 0.9, "key": 0.6, "auth": 0.6, "signature": 0.5, "salt": 0.5,
 }
-_PLACEHOLDER = re.compile(r"[<$%{]|x{4}|\*{3}|change|example|sample|dummy|placeholder|your[_-]", re.I)
+_PLACEHOLDER = re.compile(r"x{4}|\*{3}|change|example|sample|dummy|placeholder|your[_-]", re.I)
+#: Text that only names values to be filled in, such as ``${NAME}``, ``%NAME%``, ``<name>`` or ``{{name}}``; a password may hold the same characters.
+_FILLED_IN = re.compile(r"(?:[/:@.,_-]*+(?:\$?\{\{?[^{}]*\}\}?|\$\([^()]*\)|\$[A-Z_][A-Z0-9_]*+|%[A-Za-z_]\w*%|%\(\w+\)s|<[%\w.:/-]+>))+[/:@.,_-]*")
+#: Unquoted code that reads a variable or names a type.
+_EXPRESSION = re.compile(r"\$[A-Za-z_]\w*(?:(?:->|::|\.)\$?\w+)*|[A-Za-z_][\w.:]*<[\w.:<>*&?]*>\w*")
 
 
 def name_score(name: str) -> float:
@@ -52,7 +56,7 @@ def name_score(name: str) -> float:
 
 def literal_score(literal: str) -> float:
     """0 for short, spelled or placeholder text, up to 1 for text that looks random."""
-    if len(literal) < 8 or " " in literal or _PLACEHOLDER.search(literal):
+    if len(literal) < 8 or " " in literal or _PLACEHOLDER.search(literal) or _FILLED_IN.fullmatch(literal):
         return 0.0
     counts = Counter(literal)
     entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
@@ -72,7 +76,7 @@ def assigned_literals(text: str, least: float = 0.5) -> list[tuple[int, int]]:
                 parts.append((term.start() + 1, term.end() - 1))
             elif known := constants.get(word.strip("${}")):
                 parts += known
-            else:
+            elif not _EXPRESSION.fullmatch(word):
                 parts.append(term.span())
         name = pair.group(1)
         constants[name] = parts[:64]

@@ -78,6 +78,18 @@ def test_literals_reach_sensitive_names():
     assert kinds("pwd == gT7#kq9!Lm2x") == []
 
 
+@pytest.mark.parametrize("password", ["gT7$kq9%Lm2x", "<gT7kq9!Lm2x", "gT7{kq9}Lm2x", "$gT7kq9!Lm2x%"])
+def test_passwords_may_hold_placeholder_characters(password):
+    assert kinds(f'db_pwd = "{password}"') == kinds(f"db_pwd: '{password}'") == [("literal", password)]
+    assert kinds('password = "gT7$kq9%Lm2x"') == [("literal", "gT7$kq9%Lm2x")]
+
+
+@pytest.mark.parametrize("value", ["${DB_PWD_2024}", "%DB_PWD_2024%", "<db-pwd-2024>", "{{db_pwd_2024}}", "{{ db_pwd_2024 }}", "$DB_PWD_2024", "${USER_1}:${PWD_1}"])
+def test_values_to_be_filled_in_are_no_secrets(value):
+    assert kinds(f'db_pwd = "{value}"') == []
+    assert kinds("db_pwd = $this->pwd2024\nkey: Array<Int32>") == []
+
+
 def test_secrets_of_odd_texts(spark):
     found = documents(spark, ODD_TEXTS).select(secrets.find_secrets("text").alias("s")).collect()
     assert [r.s for r in found] == [[]] * len(ODD_TEXTS)
