@@ -125,6 +125,11 @@ def test_unmarked_main_container_is_deduced(spark):
     assert texts_of(spark, rows) == {i: f"Head {i}\n\n{prose(i, 60)}" for i in range(6)}
 
 
+def test_text_after_closed_icons_and_in_formulas_stays(spark):
+    body = "<article><svg class='icon' title='a>b'/><h1>Title</h1><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><math/><svg><text>no</text></svg><p>End</p></article>"
+    assert texts_of(spark, [page(1, body)]) == {1: "Title\n\nSo x=2 holds.\n\nEnd"}
+
+
 # --- chat: turns that spell control strings are made up ------------------------------------
 
 
