@@ -14,6 +14,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import pandas as pd
 from pyspark.sql import Column
@@ -42,6 +45,8 @@ SENSITIVE = {
     "credential": 0.9, "credentials": 0.9, "key": 0.6, "auth": 0.6, "signature": 0.5, "salt": 0.5,
 }
 _PLACEHOLDER = re.compile(r"x{4}|\*{3}|change|example|sample|dummy|placeholder|your[_-]", re.I)
+#: One character less than the longest text that the pattern above finds.
+_REACH = 10
 #: Text that only names values to be filled in, such as ``${NAME}``, ``%NAME%``, ``<name>`` or ``{{name}}``; a password may hold the same characters.
 _FILLED_IN = re.compile(r"(?:[/:@.,_-]*+(?:\$?\{\{?[^{}]*\}\}?|\$\([^()]*\)|\$[A-Z_][A-Z0-9_]*+|%[A-Za-z_]\w*%|%\(\w+\)s|<[%\w.:/-]+>))+[/:@.,_-]*")
 #: Unquoted code that reads a variable or names a type.
@@ -56,34 +61,77 @@ def name_score(name: str) -> float:
 
 def literal_score(literal: str) -> float:
     """0 for short, spelled or placeholder text, up to 1 for text that looks random."""
-    if len(literal) < 8 or " " in literal or _PLACEHOLDER.search(literal) or _FILLED_IN.fullmatch(literal):
-        return 0.0
-    counts = Counter(literal)
-    entropy = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    mixed = any(map(str.isdigit, counts)) and any(map(str.isalpha, counts))
-    return min(1.0, entropy / 3.5) * (1.0 if mixed else 0.4)
+    return _Value.of(literal, (0, len(literal))).score()
+
+
+@dataclass(frozen=True, eq=False, slots=True)
+class _Value:
+    """What a name was given: enough of its text to score it, and where its literals stand.
+
+    A value put together from others links to them, so a text that is built up
+    line by line costs no more than its lines.
+    """
+
+    counts: Counter[str]
+    head: str
+    tail: str
+    spelled: bool
+    filled_in: bool
+    parts: tuple[_Value | tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, text: str, span: tuple[int, int]) -> _Value:
+        spelled = " " in text or bool(_PLACEHOLDER.search(text))
+        return cls(Counter(text), text[:_REACH], text[-_REACH:], spelled, bool(_FILLED_IN.fullmatch(text)), (span,))
+
+    def __add__(self, other: _Value) -> _Value:
+        return _Value(
+            self.counts + other.counts,
+            (self.head + other.head)[:_REACH],
+            (self.tail + other.tail)[-_REACH:],
+            self.spelled or other.spelled or bool(_PLACEHOLDER.search(self.tail + other.head)),
+            self.filled_in and other.filled_in,
+            (self, other),
+        )
+
+    def score(self) -> float:
+        length = self.counts.total()
+        if length < 8 or self.spelled or self.filled_in:
+            return 0.0
+        shares = [n / length for n in self.counts.values()]
+        entropy = -sum(share * math.log2(share) for share in shares if share)
+        mixed = any(map(str.isdigit, self.counts)) and any(map(str.isalpha, self.counts))
+        return min(1.0, entropy / 3.5) * (1.0 if mixed else 0.4)
 
 
 def assigned_literals(text: str, least: float = 0.5) -> list[tuple[int, int]]:
     """Where the literals stand that sensitive names are given, by name or through other names."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found = set()
+    constants: dict[str, _Value] = {}
+    found: set[_Value | tuple[int, int]] = set()
     for pair in _PAIR.finditer(text):
-        parts: list[tuple[int, int]] = []
+        values = []
         for term in _TERMS.finditer(text, pair.start(2), pair.end(2)):
             word = term.group()
             if word[0] in "\"'":
-                parts.append((term.start() + 1, term.end() - 1))
+                values.append(_Value.of(word[1:-1], (term.start() + 1, term.end() - 1)))
             elif known := constants.get(word.strip("${}")):
-                parts += known
+                values.append(known)
             elif not _EXPRESSION.fullmatch(word):
-                parts.append(term.span())
+                values.append(_Value.of(word, term.span()))
         name = pair.group(1)
-        constants[name] = parts[:64]
+        if not values:
+            constants.pop(name, None)
+            continue
+        constants[name] = value = reduce(add, values)
         weight = name_score(name)
-        if weight and weight * literal_score("".join(text[a:b] for a, b in parts)) >= least:
-            found.update(parts)
-    return sorted(found)
+        if weight and weight * value.score() >= least:
+            todo: list[_Value | tuple[int, int]] = [value]
+            while todo:
+                part = todo.pop()
+                if part not in found:
+                    found.add(part)
+                    todo += part.parts if isinstance(part, _Value) else ()
+    return sorted(part for part in found if isinstance(part, tuple) and part[0] < part[1])
 
 
 def secret_spans(text: str) -> list[tuple[int, int, str]]:

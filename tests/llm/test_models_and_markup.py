@@ -90,6 +90,14 @@ def test_values_to_be_filled_in_are_no_secrets(value):
     assert kinds("db_pwd = $this->pwd2024\nkey: Array<Int32>") == []
 
 
+def test_values_built_line_by_line_keep_all_parts():
+    parts = [f"q{i}Z" for i in range(3000)]
+    lines = 'buf = ""\n' + "".join(f'buf = buf + "{part}"\n' for part in parts)
+    assert kinds(lines + "pwd = buf") == [("literal", part) for part in parts]
+    assert len(kinds('buf = "gT7#kq9!Lm2x"\n' + "buf = buf + buf\n" * 3000 + "pwd = buf")) == 1
+    assert kinds('a = "gT7#kq9!chan"\npwd = a + "geLm2x"') == []
+
+
 def test_secrets_of_odd_texts(spark):
     found = documents(spark, ODD_TEXTS).select(secrets.find_secrets("text").alias("s")).collect()
     assert [r.s for r in found] == [[]] * len(ODD_TEXTS)
