@@ -20,6 +20,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,17 +42,32 @@ _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table figure dialog menu".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figcaption details summary fieldset".split())
 #: Tags, and words in classes, ids and roles, of everything that is not the article.
-FURNITURE_TAGS = frozenset("nav header footer aside form dialog menu head".split())
+FURNITURE_TAGS = frozenset("nav header footer aside dialog menu head".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navigation navbar menu breadcrumb breadcrumbs sidebar aside footer header "
     "masthead cookie cookies consent notice notices alert popup modal newsletter subscribe signup login search share sharing social related "
     "recommended comment comments reply replies disqus widget pagination pager toolbar contentinfo complementary".split()
 )
 _ARTICLE_WORDS = frozenset({"main", "articlebody"})
+#: Whole names of readers' comments, which can be longer than the article.
+_TALK = re.compile(r"(?:comments?|repl(?:y|ies)|disqus)(?:[-_]?(?:area|body|list|section|thread|wrapper))?", re.I)
 
 
-def _token(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A container's name in paths, whether it is furniture, and whether it is marked as the article."""
+class _Token(NamedTuple):
+    """What a container's tag says about it."""
+
+    tag: str
+    names: tuple[str, ...]
+    furniture: bool  # by its tag
+    worded: bool  # furniture by its words, or a form: unless it turns out to wrap the article
+    heading: bool  # a header, which holds the title when it is inside the article
+    talk: bool
+    article: bool
+    marked: bool  # an article beyond doubt
+
+
+@lru_cache(maxsize=4096)
+def _token(tag: str, attributes: str) -> _Token:
     names, words = [], set()
     for key, *values in _NAMED.findall(attributes) if attributes.strip() else ():
         value = "".join(values)
@@ -58,50 +75,86 @@ def _token(tag: str, attributes: str) -> tuple[str, bool, bool]:
         words.add(value.lower())
         if key.lower() in ("class", "id"):
             names += value.split()
-    furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-    return ".".join([tag, *sorted(names)]), furniture, tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
+    hits = words & FURNITURE_WORDS
+    marked = tag in ("article", "main") or "articlebody" in words
+    return _Token(
+        tag, tuple(sorted(names)), tag in FURNITURE_TAGS, bool(hits) or tag == "form", tag == "header" or hits == {"header"},
+        any(map(_TALK.fullmatch, names)), marked or bool(words & _ARTICLE_WORDS), marked,
+    )
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
-    """The text blocks of a page in order: path of containers, in furniture, in a marked article, text.
+class Block(NamedTuple):
+    """A text block of a page, or without text the place where a container opens."""
 
-    Every container also gives one block without text where it opens.
-    """
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, name in the path, furniture, article
+    path: tuple[str, ...]
+    furniture: bool
+    article: bool
+    text: str
+
+
+def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str]], set[int]]:
+    """Containers in order, each with its parent's number; text blocks and openings with their container's number; containers with a top heading."""
+    nodes: list[tuple[int, _Token]] = []
+    found: list[tuple[int, str]] = []
+    titled: set[int] = set()
+    stack = [-1]
     held: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
+    def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            yield place(text)
-
-    def place(text: str) -> tuple[tuple[str, ...], bool, bool, str]:
-        return tuple(s[1] for s in stack), bool(stack) and stack[-1][2], bool(stack) and stack[-1][3], text
+            found.append((stack[-1], text))
 
-    for found in _TOKEN.finditer(page):
-        held.append(page[at : found.start()])
-        at = found.end()
-        tag = (found[3] or "").lower()
+    for match in _TOKEN.finditer(page):
+        held.append(page[at : match.start()])
+        at = match.end()
+        tag = (match[3] or "").lower()
         if tag == "br":
             held.append(" ")
         elif tag in BLOCKS:
-            yield from flush()
+            flush()
+            if tag == "h1":
+                titled.add(stack[-1])
             if tag not in CONTAINERS:
                 continue
-            if not found[2]:
-                name, furniture, article = _token(tag, found[4])
-                inside_article = bool(stack) and stack[-1][3]
-                # A header inside the article holds its title.
-                furniture = (furniture and not (inside_article and tag == "header")) or (bool(stack) and stack[-1][2])
-                stack.append((tag, name, furniture, not furniture and (article or inside_article)))
-                yield place("")
-            elif any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
+            if not match[2]:
+                nodes.append((stack[-1], _token(tag, match[4])))
+                stack.append(len(nodes) - 1)
+                found.append((stack[-1], ""))
+            elif any(nodes[i][1].tag == tag for i in stack[1:]):
+                while nodes[stack.pop()][1].tag != tag:
                     pass
     held.append(page[at:])
-    yield from flush()
+    flush()
+    return nodes, found, titled
+
+
+def blocks(page: str) -> list[Block]:
+    """The text blocks of a page in order; every container also gives one block without text where it opens.
+
+    Tags like ``nav`` mark furniture.  Words in names do so only where they cannot mean a wrapper
+    (``<div class="with-sidebar">``): not on the page itself, the outermost marked article
+    or a container with half of the page's text.
+    """
+    nodes, found, titled = _read(page)
+    chars = [0] * (len(nodes) + 1)  # the last is the page
+    for i, text in found:
+        chars[i] += len(text)
+    for i in range(len(nodes) - 1, -1, -1):
+        chars[nodes[i][0]] += chars[i]
+        if i in titled:
+            titled.add(nodes[i][0])
+    places: list[tuple[tuple[str, ...], bool, bool]] = []
+    for i, (parent, token) in enumerate(nodes):
+        path, furniture, article = places[parent] if parent >= 0 else ((), False, False)
+        if not furniture and not (article and token.heading):
+            wraps = token.tag in ("html", "body") or ((token.marked and not article or 2 * chars[i] >= chars[-1]) and (not token.talk or i in titled))
+            furniture = token.furniture or (token.worded and not wraps)
+        places.append(((*path, ".".join([token.tag, *token.names])), furniture, not furniture and (article or token.article)))
+    places.append(((), False, False))
+    return [Block(*places[i], text) for i, text in found]
 
 
 def _containers(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -166,10 +219,10 @@ def _slot_text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Se
     for pages, templates in batches:
         texts = []
         for page, slots in zip(pages, templates, strict=True):
-            found = [block for block in blocks(page or "") if not block[1]]
+            found = [block for block in blocks(page or "") if not block.furniture]
             opened = {"/".join(path) for path, _, _, text in found if not text}
             main = next((slot for slot in ([] if slots is None else slots) if slot in opened), None)
-            inside = found if main is None else [b for b in found if "/".join(b[0][: main.count("/") + 1]) == main]
+            inside = found if main is None else [b for b in found if "/".join(b.path[: main.count("/") + 1]) == main]
             texts.append("\n\n".join(text for *_, text in inside if text))
         yield pd.Series(texts, dtype=object)
 

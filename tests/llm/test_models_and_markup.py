@@ -138,6 +138,21 @@ def test_text_after_closed_icons_and_in_formulas_stays(spark):
     assert texts_of(spark, [page(1, body)]) == {1: "Title\n\nSo x=2 holds.\n\nEnd"}
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        "<body class='post has-sidebar'><div class=box>Tip</div><div class=story>{}</div></body>",
+        "<body><div class='content with-sidebar'>{}</div><div class=sidebar>Tip</div></body>",
+        "<body><article class='category-social'>{}</article><div class=social>Tip</div></body>",
+        "<body><form id=page><nav>Home</nav><div class=story>{}</div></form></body>",
+        "<body><article><div class='entry-header'></div>{}<section class=comments><article>" + "First! " * 300 + "</article></section></article></body>",
+    ],
+)
+def test_wrappers_named_after_furniture_keep_the_article(spark, wrapped):
+    rows = [(i, f"https://news.example/{i}", "<html>" + wrapped.format(f"<h1>Head {i}</h1><p>{prose(i, 60)}</p>") + "</html>") for i in range(4)]
+    assert texts_of(spark, rows) == {i: f"Head {i}\n\n{prose(i, 60)}" for i in range(4)}
+
+
 # --- chat: turns that spell control strings are made up ------------------------------------
 
 
