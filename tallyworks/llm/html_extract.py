@@ -19,7 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -131,9 +131,11 @@ def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str]], s
     return nodes, found, titled
 
 
-def blocks(page: str) -> list[Block]:
+def blocks(page: str, names: Container[str]) -> list[Block]:
     """The text blocks of a page in order; every container also gives one block without text where it opens.
 
+    Paths hold only classes and ids that are in ``names``, and none of the page as a whole.
+
     Tags like ``nav`` mark furniture.  Words in names do so only where they cannot mean a wrapper
     (``<div class="with-sidebar">``): not on the page itself, the outermost marked article
     or a container with half of the page's text.
@@ -152,21 +154,43 @@ def blocks(page: str) -> list[Block]:
         if not furniture and not (article and token.heading):
             wraps = token.tag in ("html", "body") or ((token.marked and not article or 2 * chars[i] >= chars[-1]) and (not token.talk or i in titled))
             furniture = token.furniture or (token.worded and not wraps)
-        places.append(((*path, ".".join([token.tag, *token.names])), furniture, not furniture and (article or token.article)))
+        named = () if token.tag in ("html", "body") else filter(names.__contains__, token.names)
+        places.append(((*path, ".".join([token.tag, *named])), furniture, not furniture and (article or token.article)))
     places.append(((), False, False))
     return [Block(*places[i], text) for i, text in found]
 
 
-def _containers(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def layout_names(pages: DataFrame, least_share: float = 0.05, most_numbers: int = 24) -> DataFrame:
+    """``host, names``: the classes and ids of each host that belong to its layout.
+
+    Left out are names on under ``least_share`` of the host's pages, numbered names on a single page of several,
+    and all names that differ only in their numbers when there are over ``most_numbers`` of
+    them: those number pages (``post-123``), not columns of a grid.
+    """
+    values = F.regexp_extract_all("html", F.lit(r"""(?i)\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""), F.lit(1))
+    names = F.flatten(F.transform(values, lambda value: F.split(F.regexp_replace(value, r"""^["']|["']$""", ""), r"\s+")))
+    # The empty name stands for the page itself.
+    on_page = F.array_distinct(F.concat(F.array(F.lit("")), F.coalesce(names, F.array().cast("array<string>"))))
+    counts = cut_lineage(
+        pages.select("host", F.explode(on_page).alias("name")).groupBy("host", "name").agg(F.count(F.lit(1)).alias("_pages"))
+        .withColumn("_family", F.regexp_replace("name", r"\d+", "0"))
+    )
+    totals = counts.where("name = ''").select("host", F.col("_pages").alias("_all"))
+    numbers = counts.where("name != _family or name rlike '0'").groupBy("host", "_family").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most_numbers)
+    least = F.when(F.col("name").rlike(r"\d"), F.least("_all", F.greatest(F.lit(2), least_share * F.col("_all")))).otherwise(least_share * F.col("_all"))
+    return counts.join(totals, "host").where(F.col("_pages") >= least).join(numbers, ["host", "_family"], "left_anti").groupBy("host").agg(F.collect_list("name").alias("names"))
+
+
+def _containers(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Per page, each container outside furniture with the text below it."""
-    for batch in batches:
+    for pages, layouts in batches:
         rows = []
-        for page in batch:
+        for page, names in zip(pages, layouts, strict=True):
             times: dict[str, int] = defaultdict(int)
             chars: dict[str, int] = defaultdict(int)
             marked: dict[str, bool] = {}
             whole = 0
-            for path, furniture, article, text in blocks(page or ""):
+            for path, furniture, article, text in blocks(page or "", frozenset(names)):
                 if furniture:
                     continue
                 if not text:
@@ -181,13 +205,13 @@ def _containers(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def site_templates(pages: DataFrame, least_share: float = 0.05, most_text: float = 0.7) -> DataFrame:
-    """``host, slots``: the main slots of each host's frames, the most frequent frame first.
+    """``host, slots``: the main slots of each host's frames, marked articles first, then the innermost; ``pages`` has host, url, html and the host's layout names.
 
     A class of containers is valid on at least ``least_share`` of the host's pages,
     and a container can be a main slot if it is marked as the article or holds ``most_text`` of the text outside furniture.
     """
     containers = pandas_udf(_containers, "array<struct<path:string,times:int,chars:long,page_chars:long,article:boolean>>")
-    seen = pages.select("host", F.xxhash64("url", "html").alias("_page"), F.explode_outer(containers("html")).alias("_c")).select("host", "_page", "_c.*")
+    seen = pages.select("host", F.xxhash64("url", "html").alias("_page"), F.explode_outer(containers("html", "names")).alias("_c")).select("host", "_page", "_c.*")
     vectors = (
         seen.where(F.col("path").isNotNull())
         .groupBy("host", "path")
@@ -210,16 +234,16 @@ def site_templates(pages: DataFrame, least_share: float = 0.05, most_text: float
     support = vectors.groupBy("host").agg(F.max("_pages").alias("_all"))
     return (
         slots.join(support, "host").where(F.col("_pages") >= least_share * F.col("_all")).groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("_best.a", "_pages", "_best.b", "_best.path")), asc=False).alias("_slots"))
+        .agg(F.sort_array(F.collect_list(F.struct("_best.a", "_best.b", "_pages", "_best.path")), asc=False).alias("_slots"))
         .select("host", F.col("_slots.path").alias("slots"))
     )
 
 
-def _slot_text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for pages, templates in batches:
+def _slot_text(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for pages, layouts, templates in batches:
         texts = []
-        for page, slots in zip(pages, templates, strict=True):
-            found = [block for block in blocks(page or "") if not block.furniture]
+        for page, names, slots in zip(pages, layouts, templates, strict=True):
+            found = [block for block in blocks(page or "", frozenset(names)) if not block.furniture]
             opened = {"/".join(path) for path, _, _, text in found if not text}
             main = next((slot for slot in ([] if slots is None else slots) if slot in opened), None)
             inside = found if main is None else [b for b in found if "/".join(b.path[: main.count("/") + 1]) == main]
@@ -239,7 +263,10 @@ def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataF
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     placed = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = cut_lineage(site_templates(placed))
-    if templates.count() <= broadcast_hosts:
-        templates = F.broadcast(templates)
-    return placed.join(templates, "host", "left").select("page_id", "url", pandas_udf(_slot_text, "string")("html", "slots").alias("text"))
+
+    def with_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
+        sites = cut_lineage(sites)
+        return rows.join(F.broadcast(sites) if sites.count() <= broadcast_hosts else sites, "host", "left")
+
+    placed = with_sites(placed, layout_names(placed))
+    return with_sites(placed, site_templates(placed)).select("page_id", "url", pandas_udf(_slot_text, "string")("html", "names", "slots").alias("text"))

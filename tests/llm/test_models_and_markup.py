@@ -153,6 +153,16 @@ def test_wrappers_named_after_furniture_keep_the_article(spark, wrapped):
     assert texts_of(spark, rows) == {i: f"Head {i}\n\n{prose(i, 60)}" for i in range(4)}
 
 
+@pytest.mark.parametrize("n", [5, 50])
+def test_names_that_number_pages_do_not_hide_the_layout(spark, n):
+    rows = [
+        (i, f"https://news.example/{i}", f"<html><body class='postid-{i}'><div id=top>Shop news</div><div id='post-{i}' class=story><h2>Head {i}</h2><p>{prose(i, 60)}</p></div>"
+         "<div class=box><div id=post-1>Tip</div></div></body></html>")
+        for i in range(n)
+    ]
+    assert texts_of(spark, rows) == {i: f"Head {i}\n\n{prose(i, 60)}" for i in range(n)}
+
+
 # --- chat: turns that spell control strings are made up ------------------------------------
 
 
