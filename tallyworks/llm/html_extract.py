@@ -10,8 +10,8 @@ innermost container that holds most of its text once menus, notices and other
 furniture are set aside, or the one the site marks as its article.
 
 The vectors are order-free hashes summed up by Spark, so no task sees all pages of
-a host.  What a page loses is decided by containers alone: text inside the
-main slot stays, even if every page repeats it.
+a host.  Text inside the main slot stays, even if every page repeats it.  Text
+around a deduced slot goes only where the site's pages repeat what stands there.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -88,24 +89,27 @@ class Block(NamedTuple):
 
     path: tuple[str, ...]
     furniture: bool
-    article: bool
+    article: int  # 2 in an article or main element, 1 in what names mark as its body
+    side: int  # length of the path to the innermost container that only its share of text keeps from being furniture
+    place: str  # the path and the block's own tag
     text: str
 
 
-def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str]], set[int]]:
-    """Containers in order, each with its parent's number; text blocks and openings with their container's number; containers with a top heading."""
+def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str, str]], set[int]]:
+    """Containers in order, each with its parent's number; text blocks and openings with their container's number and own tag; containers with a top heading."""
     nodes: list[tuple[int, _Token]] = []
-    found: list[tuple[int, str]] = []
+    found: list[tuple[int, str, str]] = []
     titled: set[int] = set()
     stack = [-1]
     held: list[str] = []
     at = 0
+    leaf = ""
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            found.append((stack[-1], text))
+            found.append((stack[-1], leaf, text))
 
     for match in _TOKEN.finditer(page):
         held.append(page[at : match.start()])
@@ -117,12 +121,13 @@ def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str]], s
             flush()
             if tag == "h1":
                 titled.add(stack[-1])
+            leaf = "" if match[2] or tag in CONTAINERS else tag
             if tag not in CONTAINERS:
                 continue
             if not match[2]:
                 nodes.append((stack[-1], _token(tag, match[4])))
                 stack.append(len(nodes) - 1)
-                found.append((stack[-1], ""))
+                found.append((stack[-1], "", ""))
             elif any(nodes[i][1].tag == tag for i in stack[1:]):
                 while nodes[stack.pop()][1].tag != tag:
                     pass
@@ -142,22 +147,27 @@ def blocks(page: str, names: Container[str]) -> list[Block]:
     """
     nodes, found, titled = _read(page)
     chars = [0] * (len(nodes) + 1)  # the last is the page
-    for i, text in found:
+    for i, _, text in found:
         chars[i] += len(text)
     for i in range(len(nodes) - 1, -1, -1):
         chars[nodes[i][0]] += chars[i]
         if i in titled:
             titled.add(nodes[i][0])
-    places: list[tuple[tuple[str, ...], bool, bool]] = []
+    places: list[tuple[tuple[str, ...], bool, int, int]] = []
     for i, (parent, token) in enumerate(nodes):
-        path, furniture, article = places[parent] if parent >= 0 else ((), False, False)
+        path, furniture, article, side = places[parent] if parent >= 0 else ((), False, 0, 0)
         if not furniture and not (article and token.heading):
-            wraps = token.tag in ("html", "body") or ((token.marked and not article or 2 * chars[i] >= chars[-1]) and (not token.talk or i in titled))
+            known = token.tag in ("html", "body") or (token.marked and not article and (not token.talk or i in titled))
+            wraps = known or (2 * chars[i] >= chars[-1] and (not token.talk or i in titled))
             furniture = token.furniture or (token.worded and not wraps)
+            if token.worded and not known:
+                side = len(path) + 1
         named = () if token.tag in ("html", "body") else filter(names.__contains__, token.names)
-        places.append(((*path, ".".join([token.tag, *named])), furniture, not furniture and (article or token.article)))
-    places.append(((), False, False))
-    return [Block(*places[i], text) for i, text in found]
+        level = 0 if furniture else max(article, 2 if token.tag in ("article", "main") else int(token.article))
+        places.append(((*path, ".".join([token.tag, *named])), furniture, level, side))
+    places.append(((), False, 0, 0))
+    joined = ["/".join(path) for path, *_ in places]
+    return [Block(*places[i], f"{joined[i]}>{leaf}", text) for i, leaf, text in found]
 
 
 def layout_names(pages: DataFrame, least_share: float = 0.05, most_numbers: int = 24) -> DataFrame:
@@ -181,81 +191,108 @@ def layout_names(pages: DataFrame, least_share: float = 0.05, most_numbers: int
     return counts.join(totals, "host").where(F.col("_pages") >= least).join(numbers, ["host", "_family"], "left_anti").groupBy("host").agg(F.collect_list("name").alias("names"))
 
 
-def _containers(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Per page, each container outside furniture with the text below it."""
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def _parts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Per page, each container outside furniture with the text below it, and the text blocks where no element is the article."""
     for pages, layouts in batches:
         rows = []
         for page, names in zip(pages, layouts, strict=True):
             times: dict[str, int] = defaultdict(int)
             chars: dict[str, int] = defaultdict(int)
-            marked: dict[str, bool] = {}
-            whole = 0
-            for path, furniture, article, text in blocks(page or "", frozenset(names)):
-                if furniture:
-                    continue
-                if not text:
-                    times["/".join(path)] += 1
-                    marked["/".join(path)] = article
-                    continue
-                whole += len(text)
-                for depth in range(1, len(path) + 1):
-                    chars["/".join(path[:depth])] += len(text)
-            rows.append([{"path": p, "times": n, "chars": chars[p], "page_chars": whole, "article": marked[p]} for p, n in times.items()])
+            marked: dict[str, int] = {}
+            found = [block for block in blocks(page or "", frozenset(names)) if not block.furniture]
+            for block in found:
+                if not block.text:
+                    path = "/".join(block.path)
+                    times[path] += 1
+                    marked[path] = block.article
+                for depth in range(1, len(block.path) + 1 if block.text else 0):
+                    chars["/".join(block.path[:depth])] += len(block.text)
+            whole = sum(len(block.text) for block in found)
+            parts = [{"path": p, "times": n, "chars": chars[p], "page_chars": whole, "article": marked[p]} for p, n in times.items()]
+            if 2 not in marked.values():
+                longest = _hash(max((block.text for block in found), key=len, default=""))
+                texts = {(block.place, block.text) for block in found if block.text}
+                parts += [{"path": place, "text": _hash(text), "chars": len(text), "beside": longest} for place, text in texts]
+            rows.append(parts)
         yield pd.Series(rows, dtype=object)
 
 
 def site_templates(pages: DataFrame, least_share: float = 0.05, most_text: float = 0.7) -> DataFrame:
-    """``host, slots``: the main slots of each host's frames, marked articles first, then the innermost; ``pages`` has host, url, html and the host's layout names.
+    """``host, slots, repeated``; ``pages`` has host, url, html and the host's layout names.
 
+    ``slots`` are the main slots of each host's frames, marked articles first, then the innermost.
     A class of containers is valid on at least ``least_share`` of the host's pages,
     and a container can be a main slot if it is marked as the article or holds ``most_text`` of the text outside furniture.
+
+    ``repeated`` are the places of template text: most of what stands there also stands beside another page's longest block.
     """
-    containers = pandas_udf(_containers, "array<struct<path:string,times:int,chars:long,page_chars:long,article:boolean>>")
-    seen = pages.select("host", F.xxhash64("url", "html").alias("_page"), F.explode_outer(containers("html", "names")).alias("_c")).select("host", "_page", "_c.*")
-    vectors = (
+    parts = pandas_udf(_parts, "array<struct<path:string,text:long,times:int,chars:long,page_chars:long,article:int,beside:long>>")
+    seen = pages.select("host", F.xxhash64("url", "html").alias("_page"), F.explode_outer(parts("html", "names")).alias("_c")).select("host", "_page", "_c.*")
+    grouped = cut_lineage(
         seen.where(F.col("path").isNotNull())
-        .groupBy("host", "path")
+        .groupBy("host", "path", "text")
         .agg(
             F.bit_xor(F.xxhash64("_page", "times")).alias("_vector"),
             F.count(F.lit(1)).alias("_pages"),
             F.sum("chars").alias("_chars"),
             F.sum("page_chars").alias("_of"),
             F.max("article").alias("_article"),
+            (F.min("beside") < F.max("beside")).alias("_repeats"),
         )
     )
+    vectors = grouped.where(F.col("text").isNull())
     depth = F.size(F.split("path", "/"))
     # The outermost marked article, or else the innermost container with most of the text.
-    rank = F.struct(F.col("_article").cast("int").alias("a"), F.when(F.col("_article"), -depth).otherwise(depth).alias("b"), "_chars", "path")
+    rank = F.struct(F.col("_article").alias("a"), F.when(F.col("_article") > 0, -depth).otherwise(depth).alias("b"), "_chars", "path")
     slots = (
-        vectors.where(F.col("_article") | (F.col("_chars") >= most_text * F.col("_of")))
+        vectors.where((F.col("_article") > 0) | (F.col("_chars") >= most_text * F.col("_of")))
         .groupBy("host", "_vector", "_pages")
         .agg(F.max(rank).alias("_best"))
     )
     support = vectors.groupBy("host").agg(F.max("_pages").alias("_all"))
-    return (
+    frames = (
         slots.join(support, "host").where(F.col("_pages") >= least_share * F.col("_all")).groupBy("host")
         .agg(F.sort_array(F.collect_list(F.struct("_best.a", "_best.b", "_pages", "_best.path")), asc=False).alias("_slots"))
         .select("host", F.col("_slots.path").alias("slots"))
     )
+    places = (
+        grouped.where(F.col("text").isNotNull())
+        .groupBy("host", "path")
+        .agg(F.sum("_pages").alias("_pages"), F.sum("_chars").alias("_chars"), F.sum(F.when(F.col("_repeats"), F.col("_chars"))).alias("_again"))
+        .where(2 * F.col("_again") > F.col("_chars"))
+    )
+    repeated = places.join(support, "host").where(F.col("_pages") >= least_share * F.col("_all")).groupBy("host").agg(F.collect_list("path").alias("repeated"))
+    return frames.join(repeated, "host", "left")
+
+
+def _main_text(found: list[Block], slots: list[str], repeated: Container[str]) -> Iterator[str]:
+    """The text of the main slot and, unless that is an article element, the page's own text around it."""
+    opened = {"/".join(block.path): block for block in found if not block.text}
+    main = next((opened[slot] for slot in slots if slot in opened), None)
+    for block in found:
+        inside = main is None or block.path[: len(main.path)] == main.path
+        if inside or (main.article < 2 and block.place not in repeated and block.path[: block.side] == main.path[: block.side]):
+            yield block.text
 
 
-def _slot_text(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for pages, layouts, templates in batches:
+def _slot_text(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    for batch in batches:
         texts = []
-        for page, names, slots in zip(pages, layouts, templates, strict=True):
+        for page, names, slots, repeated in zip(*batch, strict=True):
             found = [block for block in blocks(page or "", frozenset(names)) if not block.furniture]
-            opened = {"/".join(path) for path, _, _, text in found if not text}
-            main = next((slot for slot in ([] if slots is None else slots) if slot in opened), None)
-            inside = found if main is None else [b for b in found if "/".join(b.path[: main.count("/") + 1]) == main]
-            texts.append("\n\n".join(text for *_, text in inside if text))
+            texts.append("\n\n".join(filter(None, _main_text(found, [] if slots is None else slots, frozenset(() if repeated is None else repeated)))))
         yield pd.Series(texts, dtype=object)
 
 
 def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     """``page_id, url, text`` of every row of ``pages`` (page_id, url, html).
 
-    ``text`` is the blocks of the main slot in page order, joined by an empty
-    line: character references decoded, markup dropped, white space inside a block turned to single
+    ``text`` is the blocks of the main slot in page order, with the page's own text around
+    it (a headline above the body) unless the slot is an article element, joined by an empty line: character references decoded, markup dropped, white space inside a block turned to single
     spaces.  A page that has none of its host's main slots keeps all text outside furniture.
 
     A null or empty page gives an empty text; pages with a null url count as one host.
@@ -269,4 +306,4 @@ def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataF
         return rows.join(F.broadcast(sites) if sites.count() <= broadcast_hosts else sites, "host", "left")
 
     placed = with_sites(placed, layout_names(placed))
-    return with_sites(placed, site_templates(placed)).select("page_id", "url", pandas_udf(_slot_text, "string")("html", "names", "slots").alias("text"))
+    return with_sites(placed, site_templates(placed)).select("page_id", "url", pandas_udf(_slot_text, "string")("html", "names", "slots", "repeated").alias("text"))

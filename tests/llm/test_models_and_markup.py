@@ -163,6 +163,15 @@ def test_names_that_number_pages_do_not_hide_the_layout(spark, n):
     assert texts_of(spark, rows) == {i: f"Head {i}\n\n{prose(i, 60)}" for i in range(n)}
 
 
+@pytest.mark.parametrize("mark", ["class=body", "itemprop=articleBody"])
+def test_headline_and_lead_outside_the_body_stay(spark, mark):
+    rows = [
+        page(i, f"<div id=top>Shop news</div><div class=post><h1>Head {i}</h1><p>Lead {i}</p><div {mark}><p>{prose(i, 60)}</p><p>Bye</p></div><div class=box>Tip</div></div>")
+        for i in range(6)
+    ]
+    assert texts_of(spark, rows) == {i: f"Head {i}\n\nLead {i}\n\n{prose(i, 60)}\n\nBye" for i in range(6)}
+
+
 # --- chat: turns that spell control strings are made up ------------------------------------
 
 
