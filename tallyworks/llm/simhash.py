@@ -115,6 +115,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, *kept: str) -
     passed over when the smallest is sought; repeated rows come back repeated; no rows give no rows.
     Columns of ``docs`` named in ``kept`` come along.
     """
+    return _rooted_groups(docs, shingle_words, *kept).drop("_root")
+
+
+def _rooted_groups(docs: DataFrame, shingle_words: int, *kept: str) -> DataFrame:
+    """``near_duplicate_groups`` with ``_root``, a fingerprint that names the group whether or not it has ids."""
     prints = cut_lineage(docs.select("doc_id", *kept, simhash("text", shingle_words).alias("fingerprint")))
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_least"))
     roots = connected(near_links(classes))
@@ -122,19 +127,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, *kept: str) -
         "fingerprint", "_least", F.coalesce("root", "fingerprint").alias("_root")
     )
     smallest = grouped.groupBy("_root").agg(F.min("_least").alias("component_id"))
-    of_print = grouped.join(smallest, "_root").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select("doc_id", *kept, "fingerprint", "component_id")
+    of_print = grouped.join(smallest, "_root").select("fingerprint", "component_id", "_root")
+    return prints.join(of_print, "fingerprint").select("doc_id", *kept, "fingerprint", "component_id", "_root")
 
 
 def keep_first_of_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group of near-duplicates, columns unchanged.
+    """One row of ``docs`` for each group of near-duplicates, columns unchanged.
 
-    With unique ids that is one row per group.  Of rows that share the id, those
-    whose text hashes lowest stay.  Groups without any id keep one text per fingerprint.
+    It is the row with the smallest id; rows without an id come last.  Of rows that
+    share the id, one whose text hashes lowest stays, and any one of its exact copies.
     """
     keyed = docs.select("doc_id", row_key(F.col("text")).alias("text_key"), "text")
-    groups = near_duplicate_groups(keyed, shingle_words, "text_key")
-    of_group = ["component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))]
+    rows = _rooted_groups(keyed, shingle_words, "text_key").groupBy("_root", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("_copies"))
     smallest = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    first = groups.groupBy(*of_group).agg(F.min_by(F.struct("doc_id", "text_key"), smallest).alias("_first"))
-    return join_rows(docs, first.select("_first.*"), "left_semi")
+    first = cut_lineage(rows.groupBy("_root").agg(F.min_by(F.struct("doc_id", "text_key", "_copies"), smallest).alias("_first")).select("_first.*"))
+    single, repeated = (first.where(which).select("doc_id", "text_key") for which in ("_copies = 1", "_copies > 1"))
+    kept = join_rows(docs, single, "left_semi")
+    if repeated.isEmpty():
+        return kept
+    copies = join_rows(docs, repeated, "left_semi")
+    one = copies.groupBy(F.col("doc_id").alias("_id"), row_key(F.col("text")).alias("_key")).agg(F.first(F.struct(*docs.columns)).alias("_doc"))
+    return kept.unionByName(one.select("_doc.*"))

@@ -137,6 +137,17 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents(spark, []).columns
 
 
+def test_one_row_stays_of_groups_without_ids_and_of_repeated_rows(spark):
+    text = prose(1, 700)
+    variants = (text.replace(" ", f" changed{i} ", 1) for i in range(1000))
+    near = next(v for v in variants if 0 < (plain_simhash(v) ^ plain_simhash(text)).bit_count() <= 2)
+    other = prose(2, 80)
+    kept = simhash.keep_first_of_groups(documents(spark, [(None, text), (None, near), (None, near), (7, other), (7, other), (None, other), (8, prose(3, 80))]))
+    rows = kept.collect()
+    assert sorted((r.doc_id or 0) for r in rows) == [0, 7, 8]
+    assert {r.text for r in rows} - {text, near} == {other, prose(3, 80)}
+
+
 # --- benchmark decontamination ------------------------------------------------
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
