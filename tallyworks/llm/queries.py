@@ -1,5 +1,5 @@
 """Ready-made queries over a folder of tables: ``documents``, ``pages``, ``labels``,
-``benchmark`` and ``conversations``.
+``benchmark``, ``conversations`` and ``embeddings``.
 
 Each takes ``(spark, tables_dir)``, applies one operator of this package to its
 whole table and returns a row per document, page or conversation, with digests
@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm import chat, decontaminate, html_extract, line_dedup, packing, quality, secrets, sharding, simhash, toxicity
+from tallyworks.llm import (
+    chat, conversation_repair, decontaminate, exact_dedup, hard_negatives, html_extract, line_dedup, packing, quality, secrets, sharding, simhash, toxicity,
+)
 from tallyworks.sources.tables import read_table
 
 
@@ -103,3 +105,23 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.length("_loss").cast("long").alias("loss_chars"), _sha256(F.col("_loss")).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equal texts among all documents, and the one document of each that stays."""
+    return exact_dedup.exact_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conversations`` (conv_id) from its ``turns``; one without turns has zeros and empty texts."""
+    told = F.array_join(F.transform("repaired", lambda turn: F.concat_ws(":", turn["role"], turn["text"])), "\n")
+    repaired = conversation_repair.repair_conversations(turns)
+    joined = conversations.select("conv_id").distinct().join(repaired, "conv_id", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), _sha256(F.coalesce(told, F.lit(""))).alias("repaired_sha256"))
+
+
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth row of ``embeddings`` (vec_id, label, embedding), searched among all rows."""
+    rows = embeddings.select("vec_id", "label", F.col("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
