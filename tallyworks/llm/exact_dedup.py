@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyworks.llm.text import SPACES
-from tallyworks.plans.workspace import run_dir
+from tallyworks.plans.workspace import cut_lineage
 
 _LEAD_BYTES = 32
 _BATCH_ROWS = 10_000
@@ -65,7 +65,6 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     A null text counts as empty.  Null ids rank last, so a group without any id has a null ``keep_id``.
     Of rows that repeat text and id exactly one is kept.  No rows give no rows.
     """
-    spark = docs.sparkSession
     body = F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " ").cast("binary")
     rows = docs.select("doc_id", body.alias("body")).withColumn("key", F.xxhash64("body"))
     spread = [F.substring("body", 1, _LEAD_BYTES), F.col("key")]
@@ -105,9 +104,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
             yield batch_of()
 
     # Written down: the rows are read twice, and sorting all texts again would cost more than reading them.
-    path = f"{run_dir(spark, 'exact-groups')}/compared"
-    ordered.mapInArrow(compare, schema).write.parquet(path)
-    compared = spark.read.schema(schema).parquet(path)
+    compared = cut_lineage(ordered.mapInArrow(compare, schema))
     # Texts at the ends of ranges, compared in full once more by grouping on them: a few rows a range.
     whole = (
         compared.where("edge and leads")
