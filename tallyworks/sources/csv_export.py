@@ -7,7 +7,7 @@ distributed however many files and layouts there are:
 * lines are read with the text source, which splits large files; with
   ``multi_line`` a record may span lines inside quotes, and a file is read
   whole, since only its start tells which line breaks are quoted;
-* each file's header is its first line: among the rows of a file's first
+* each file's header is its first line that is not empty: among the rows of a file's first
   block, the one with the lowest ``monotonically_increasing_id`` (ids follow
   scan order within a partition);
 * lines are parsed as wide as the widest header with ``from_csv`` (comma separator, double-quote
@@ -57,8 +57,10 @@ EXPECTED_COLUMNS = {
     ),
 }
 
-# One CSV record: runs without quotes or line feeds, and quoted stretches with anything in them.
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+# A quote opens a quoted stretch, which may hold line breaks, only where a field starts; elsewhere it is text.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,\r\n]*+'
+# One CSV record; line feeds, returns and both together end it, as they end a line of the line reader.
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 # Headers, one row per file, are broadcast up to this many files.
 _BROADCAST_FILES = 50_000
@@ -119,7 +121,7 @@ def _file_lines(spark: SparkSession, path: str, glob: str | None, multi_line: bo
         block = (F.col("_metadata.file_block_start") == 0).alias("_first")
         return reader.load(path).select("value", *names, F.monotonically_increasing_id().alias("_id"), block)
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0))).alias("_id", "value")
-    return reader.load(path).select(*names, records).withColumn("_first", F.col("_id") == 0)
+    return reader.load(path).select(*names, records).withColumn("_first", F.lit(True))
 
 
 def read_export_files(
@@ -135,7 +137,7 @@ def read_export_files(
     check_input_files(spark, path, glob)
     lines = _file_lines(spark, path, glob, multi_line)
     headers = cut_lineage(
-        lines.where("_first").groupBy("_file").agg(F.min_by("value", "_id").alias("_header"), F.min("_id").alias("_header_id"))
+        lines.where("_first and value <> ''").groupBy("_file").agg(F.min_by("value", "_id").alias("_header"), F.min("_id").alias("_header_id"))
     )
     files, width = headers.agg(F.count(F.lit(1)), F.max(F.size(F.split("_header", ",")))).first()
     headers = headers.select("_file", "_header_id", _fields(F.col("_header"), width or 1).alias("_names"))

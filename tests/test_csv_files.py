@@ -92,3 +92,23 @@ def test_reports_read_only_the_tables_they_show(spark, data_root):
     for query in (Q.latest_order_date, Q.churn_cutoff, Q.active_customers, Q.row_count_audit):
         query(spark, folder)
     assert len(tracker.getJobIdsForGroup()) - before == 5  # one look at each table's schema, nothing computed
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_both_readers_agree_on_files_without_quoted_line_breaks(spark, tmp_path, end):
+    lines = [
+        "", "customer_id,name,email,region", '1,5" pipe,a@b.c,North', '2,a "b" c,"x, ""y""",', '3,"","" z,East', "", "4,short", '5,"open quote, to the end of the field",b,c,surplus',
+        '6, "not quoted",d,e', '7,"q" after,f,g', '8,",",",,",""""', ",,,", '9,it""s,h,"i"',
+    ]
+    put(tmp_path, "customers_1.csv", end.join(lines) + end)
+    put(tmp_path, "customers_2.csv", end.join(['name,customer_id', 'last 3",10']))
+    by_line, whole = (sorted(map(tuple, read_customer_exports(spark, str(tmp_path), multi_line=how).collect()), key=repr) for how in (False, True))
+    assert by_line == whole and len(whole) == 11
+    assert ("customers_1.csv", 1, '5" pipe', "a@b.c", "North", None) in whole and ("customers_2.csv", 10, 'last 3"', None, None, None) in whole
+
+
+def test_long_records_with_many_quotes_are_read_whole(spark, tmp_path):
+    value = 'a "quoted" word,\n' * 20_000
+    put(tmp_path, "customers_1.csv", 'customer_id,name\r\n1,"' + value.replace('"', '""') + '"\r\n2,next\r\n')
+    rows = read_customer_exports(spark, str(tmp_path), multi_line=True).collect()
+    assert sorted((r.customer_id, r.name) for r in rows) == [(1, value), (2, "next")]
