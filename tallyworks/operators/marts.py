@@ -221,3 +221,16 @@ def revenue_per_customer(regional: DataFrame) -> DataFrame:
     return regional.select(
         "region", ratio_or_null(F.col("total_revenue"), F.col("number_of_customers")).alias("avg_revenue_per_customer")
     )
+
+
+def revenue_cube(enriched: DataFrame) -> DataFrame:
+    """Completed revenue by month, region and category, with every subtotal.
+
+    ``grouped_by`` names the columns a row is broken down by, so that a subtotal over all regions is not
+    taken for the rows without a region.  Orders are summed by all three first; subtotals add up those sums.
+    """
+    keys = ["order_year_month", "region", "category"]
+    finest = completed_orders(enriched).groupBy(*keys).agg(F.sum("amount").alias("_revenue"), F.count(F.lit(1)).alias("_rows"))
+    named = F.array_join(F.array_compact(F.array(*[F.when(F.grouping(key) == 0, F.lit(key)) for key in keys])), ",")
+    cube = finest.cube(*keys).agg(named.alias("grouped_by"), F.sum("_revenue").alias("_revenue"), F.sum("_rows").alias("order_rows"))
+    return cube.select("grouped_by", *keys, F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"), "order_rows")

@@ -22,7 +22,7 @@ from tallyworks.functions.dates import year_month
 from tallyworks.functions.money import coerce_amount as coerce_amount_expr
 from tallyworks.functions.text import email_is_valid, null_token, region_or_unknown, strip_ws
 from tallyworks.functions.text import normalize_status as status_expr
-from tallyworks.operators import cleaning, corrections, enrich, history, marts, quality, views
+from tallyworks.operators import activity, cleaning, corrections, enrich, history, marts, quality, suspects, views
 from tallyworks.plans import jobs, upserts
 from tallyworks.plans.workspace import run_dir
 from tallyworks.sources import tables
@@ -430,6 +430,30 @@ def dashboard_top_customers_batch(spark: SparkSession, d: str) -> DataFrame:
     return views.dashboard_top_customers_batch(_top(spark, d), tables.read_view_requests(spark, d))
 
 
+def revenue_cube(spark: SparkSession, d: str) -> DataFrame:
+    return marts.revenue_cube(_enriched(spark, d))
+
+
+# --- accounts, names and behaviour ------------------------------------------------------
+
+def customer_contact_conflicts(spark: SparkSession, d: str) -> DataFrame:
+    """Accounts linked by shared addresses, from the customer export and the contacts given outside it."""
+    addresses = suspects.contact_addresses(_customers(spark, d), tables.read_table(spark, d, tables.CUSTOMER_CONTACTS))
+    return suspects.contact_conflicts(addresses, enrich.completed_orders(cleaning.clean_orders(_orders(spark, d))))
+
+
+def rolling_active_customers(spark: SparkSession, d: str) -> DataFrame:
+    return activity.rolling_active_customers(enrich.completed_orders(cleaning.clean_orders(_orders(spark, d))))
+
+
+def user_sessions(spark: SparkSession, d: str) -> DataFrame:
+    return activity.user_sessions(tables.read_table(spark, d, tables.EVENTS))
+
+
+def purchase_funnel(spark: SparkSession, d: str) -> DataFrame:
+    return activity.purchase_funnel(tables.read_table(spark, d, tables.EVENTS))
+
+
 # --- jobs --------------------------------------------------------------------------------
 
 def clean_job(spark: SparkSession, d: str) -> DataFrame:

@@ -565,6 +565,36 @@ SELECT 'monthly_revenue' AS output_name, count(*) AS row_count FROM monthly
 UNION ALL SELECT 'top_customers', count(*) FROM top
 UNION ALL SELECT 'category_performance', count(*) FROM categories
 UNION ALL SELECT 'regional_analysis', count(*) FROM regional"""
+REVENUE_CUBE_SQL = _ALL + """
+SELECT concat_ws(',', CASE WHEN grouping(order_year_month) = 0 THEN 'order_year_month' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(category) = 0 THEN 'category' END) AS grouped_by,
+       order_year_month, region, category, coalesce(sum(amount)::DOUBLE, 0) AS total_revenue, count(*) AS order_rows
+FROM done GROUP BY CUBE (order_year_month, region, category)"""
+ROLLING_ACTIVE_CUSTOMERS_SQL = _ORD_ONLY + """,
+bought AS (
+    SELECT DISTINCT customer_id, order_date::DATE AS day FROM ord_clean
+    WHERE status = 'completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM bought)
+SELECT d.day, count(DISTINCT b.customer_id) AS active_customers
+FROM days d LEFT JOIN bought b ON b.day <= d.day AND b.day > d.day - 90 GROUP BY d.day"""
+USER_SESSIONS_SQL = """
+WITH gaps AS (
+    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true)::INT AS starts
+    FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM gaps)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events, count(*) FILTER (event_type = 'purchase') AS purchases,
+       coalesce(sum(value::DECIMAL(18,4)) FILTER (event_type = 'purchase'), 0)::DOUBLE AS purchase_value
+FROM numbered GROUP BY user_id, session"""
+PURCHASE_FUNNEL_SQL = """
+WITH signup AS (SELECT user_id, min(ts) AS at FROM events WHERE event_type = 'signup' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id),
+viewed AS (SELECT user_id, min(ts) AS at FROM events e JOIN signup s USING (user_id) WHERE event_type = 'view' AND ts > s.at GROUP BY user_id),
+clicked AS (SELECT user_id, min(ts) AS at FROM events e JOIN viewed v USING (user_id) WHERE event_type = 'click' AND ts > v.at GROUP BY user_id),
+bought AS (SELECT user_id, min(ts) AS at FROM events e JOIN clicked c USING (user_id) WHERE event_type = 'purchase' AND ts > c.at GROUP BY user_id)
+SELECT user_id, 1 + (v.at IS NOT NULL)::INT + (c.at IS NOT NULL)::INT + (b.at IS NOT NULL)::INT AS steps_reached,
+       s.at AS signup_at, v.at AS view_at, c.at AS click_at, b.at AS purchase_at
+FROM signup s LEFT JOIN viewed v USING (user_id) LEFT JOIN clicked c USING (user_id) LEFT JOIN bought b USING (user_id)"""
 
 
 def reference_sql() -> dict[str, str]:
@@ -634,4 +664,8 @@ def reference_sql() -> dict[str, str]:
         "mart_json_export": JSON_EXPORT_MANIFEST_SQL,
         "customer_upsert_merge": CLEAN_CUSTOMERS_SQL,
         "monthly_revenue_upsert": MONTHLY_REVENUE_SQL,
+        "revenue_cube": REVENUE_CUBE_SQL,
+        "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS_SQL,
+        "user_sessions": USER_SESSIONS_SQL,
+        "purchase_funnel": PURCHASE_FUNNEL_SQL,
     }

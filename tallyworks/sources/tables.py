@@ -11,6 +11,8 @@ CUSTOMER_RECORDS = "customer_records"
 PRODUCT_CATALOG = "product_catalog"
 VIEW_REQUESTS = "view_requests"
 EXPORT_LINES = "export_lines"
+CUSTOMER_CONTACTS = "customer_contacts"
+EVENTS = "events"
 
 
 def table_path(folder: str, name: str) -> str:

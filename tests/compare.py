@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("order_records", "customer_records", "product_catalog", "view_requests", "export_lines")
+TABLES = ("order_records", "customer_records", "product_catalog", "view_requests", "export_lines", "events")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
