@@ -443,7 +443,7 @@ def customer_contact_conflicts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rolling_active_customers(spark: SparkSession, d: str) -> DataFrame:
-    return activity.rolling_active_customers(enrich.completed_orders(cleaning.clean_orders(_orders(spark, d))))
+    return activity.rolling_active_customers(enrich.completed_orders(_dated(spark, d)))
 
 
 def user_sessions(spark: SparkSession, d: str) -> DataFrame:
