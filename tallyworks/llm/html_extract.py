@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -32,8 +32,10 @@ from pyspark.sql.functions import pandas_udf
 from tallyworks.plans.workspace import cut_lineage
 
 _RAW = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea|button|title"
+#: What follows an element's name in its tag.  A quote opens a value only after ``=``; elsewhere it is a slip of the author's.
+_INSIDE = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^\">'])*+(?<=/)>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_INSIDE}(?<=/)>|<({_RAW})(?=[\s/>]){_INSIDE}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_INSIDE})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -84,17 +86,32 @@ def _token(tag: str, attributes: str) -> _Token:
     )
 
 
-class Block(NamedTuple):
-    """A text block of a page, or without text the place where a container opens."""
+class Place(NamedTuple):
+    """Where a container stands.  Containers are told apart by a hash of their tags and names from the page down, so a deep page costs no more than its tags."""
 
-    path: tuple[str, ...]
+    key: int
+    depth: int
     furniture: bool
     article: int  # 2 in an article or main element, 1 in what names mark as its body
-    side: int  # length of the path to the innermost container that only its share of text keeps from being furniture
-    place: str  # the path and the block's own tag
+    side: int  # key of the innermost container that only its share of text keeps from being furniture, or 0
+
+
+class Block(NamedTuple):
+    """A text block of a page, or without text the place where a container opens."""
+
+    node: int  # the container's number, -1 for the page
+    spot: int  # the container's key together with the block's own tag
     text: str
 
 
+class Page(NamedTuple):
+    """What a page holds outside furniture."""
+
+    parents: list[int]
+    places: list[Place]  # the last is the page as a whole
+    blocks: list[Block]
+
+
 def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str, str]], set[int]]:
     """Containers in order, each with its parent's number; text blocks and openings with their container's number and own tag; containers with a top heading."""
     nodes: list[tuple[int, _Token]] = []
@@ -102,6 +119,7 @@ def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str, str
     titled: set[int] = set()
     stack = [-1]
     held: list[str] = []
+    open_tags: Counter[str] = Counter()
     at = 0
     leaf = ""
 
@@ -127,19 +145,22 @@ def _read(page: str) -> tuple[list[tuple[int, _Token]], list[tuple[int, str, str
             if not match[2]:
                 nodes.append((stack[-1], _token(tag, match[4])))
                 stack.append(len(nodes) - 1)
+                open_tags[tag] += 1
                 found.append((stack[-1], "", ""))
-            elif any(nodes[i][1].tag == tag for i in stack[1:]):
-                while nodes[stack.pop()][1].tag != tag:
-                    pass
+            elif open_tags[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = nodes[stack.pop()][1].tag
+                    open_tags[closed] -= 1
     held.append(page[at:])
     flush()
     return nodes, found, titled
 
 
-def blocks(page: str, names: Container[str]) -> list[Block]:
+def read_page(page: str, names: Container[str]) -> Page:
     """The text blocks of a page in order; every container also gives one block without text where it opens.
 
-    Paths hold only classes and ids that are in ``names``, and none of the page as a whole.
+    Containers are named by the classes and ids that are in ``names``, and none of the page as a whole.
 
     Tags like ``nav`` mark furniture.  Words in names do so only where they cannot mean a wrapper
     (``<div class="with-sidebar">``): not on the page itself, the outermost marked article
@@ -153,29 +174,32 @@ def blocks(page: str, names: Container[str]) -> list[Block]:
         chars[nodes[i][0]] += chars[i]
         if i in titled:
             titled.add(nodes[i][0])
-    places: list[tuple[tuple[str, ...], bool, int, int]] = []
+    top = Place(0, 0, False, 0, 0)
+    places: list[Place] = []
     for i, (parent, token) in enumerate(nodes):
-        path, furniture, article, side = places[parent] if parent >= 0 else ((), False, 0, 0)
-        if not furniture and not (article and token.heading):
-            known = token.tag in ("html", "body") or (token.marked and not article and (not token.talk or i in titled))
+        above = places[parent] if parent >= 0 else top
+        named = () if token.tag in ("html", "body") else filter(names.__contains__, token.names)
+        key = _hash(f"{above.key}/{'.'.join([token.tag, *named])}")
+        furniture, side = above.furniture, above.side
+        if not furniture and not (above.article and token.heading):
+            known = token.tag in ("html", "body") or (token.marked and not above.article and (not token.talk or i in titled))
             wraps = known or (2 * chars[i] >= chars[-1] and (not token.talk or i in titled))
             furniture = token.furniture or (token.worded and not wraps)
             if token.worded and not known:
-                side = len(path) + 1
-        named = () if token.tag in ("html", "body") else filter(names.__contains__, token.names)
-        level = 0 if furniture else max(article, 2 if token.tag in ("article", "main") else int(token.article))
-        places.append(((*path, ".".join([token.tag, *named])), furniture, level, side))
-    places.append(((), False, 0, 0))
-    joined = ["/".join(path) for path, *_ in places]
-    return [Block(*places[i], f"{joined[i]}>{leaf}", text) for i, leaf, text in found]
+                side = key
+        level = 0 if furniture else max(above.article, 2 if token.tag in ("article", "main") else int(token.article))
+        places.append(Place(key, above.depth + 1, furniture, level, side))
+    places.append(top)
+    kept = [Block(i, _hash(f"{places[i].key}>{leaf}") if text else places[i].key, text) for i, leaf, text in found if not places[i].furniture]
+    return Page([parent for parent, _ in nodes], places, kept)
 
 
-def layout_names(pages: DataFrame, least_share: float = 0.05, most_numbers: int = 24) -> DataFrame:
+def layout_names(pages: DataFrame, least_share: float = 0.05) -> DataFrame:
     """``host, names``: the classes and ids of each host that belong to its layout.
 
     Left out are names on under ``least_share`` of the host's pages, numbered names on a single page of several,
-    and all names that differ only in their numbers when there are over ``most_numbers`` of
-    them: those number pages (``post-123``), not columns of a grid.
+    and all names that differ only in their numbers when most of them are left out for that: those number
+    pages (``post-123``), not columns of a grid.
     """
     values = F.regexp_extract_all("html", F.lit(r"""(?i)\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""), F.lit(1))
     names = F.flatten(F.transform(values, lambda value: F.split(F.regexp_replace(value, r"""^["']|["']$""", ""), r"\s+")))
@@ -186,9 +210,10 @@ def layout_names(pages: DataFrame, least_share: float = 0.05, most_numbers: int
         .withColumn("_family", F.regexp_replace("name", r"\d+", "0"))
     )
     totals = counts.where("name = ''").select("host", F.col("_pages").alias("_all"))
-    numbers = counts.where("name != _family or name rlike '0'").groupBy("host", "_family").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most_numbers)
     least = F.when(F.col("name").rlike(r"\d"), F.least("_all", F.greatest(F.lit(2), least_share * F.col("_all")))).otherwise(least_share * F.col("_all"))
-    return counts.join(totals, "host").where(F.col("_pages") >= least).join(numbers, ["host", "_family"], "left_anti").groupBy("host").agg(F.collect_list("name").alias("names"))
+    judged = counts.join(totals, "host").withColumn("_recurs", F.col("_pages") >= least)
+    numbers = judged.where("name rlike '[0-9]'").groupBy("host", "_family").agg(F.avg(F.col("_recurs").cast("int")).alias("_share")).where("_share < 0.5")
+    return judged.where("_recurs").join(numbers, ["host", "_family"], "left_anti").groupBy("host").agg(F.collect_list("name").alias("names"))
 
 
 def _hash(text: str) -> int:
@@ -199,24 +224,29 @@ def _parts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series
     """Per page, each container outside furniture with the text below it, and the text blocks where no element is the article."""
     for pages, layouts in batches:
         rows = []
-        for page, names in zip(pages, layouts, strict=True):
-            times: dict[str, int] = defaultdict(int)
-            chars: dict[str, int] = defaultdict(int)
-            marked: dict[str, int] = {}
-            found = [block for block in blocks(page or "", frozenset(names)) if not block.furniture]
-            for block in found:
-                if not block.text:
-                    path = "/".join(block.path)
-                    times[path] += 1
-                    marked[path] = block.article
-                for depth in range(1, len(block.path) + 1 if block.text else 0):
-                    chars["/".join(block.path[:depth])] += len(block.text)
-            whole = sum(len(block.text) for block in found)
-            parts = [{"path": p, "times": n, "chars": chars[p], "page_chars": whole, "article": marked[p]} for p, n in times.items()]
-            if 2 not in marked.values():
-                longest = _hash(max((block.text for block in found), key=len, default=""))
-                texts = {(block.place, block.text) for block in found if block.text}
-                parts += [{"path": place, "text": _hash(text), "chars": len(text), "beside": longest} for place, text in texts]
+        for html_text, names in zip(pages, layouts, strict=True):
+            page = read_page(html_text or "", frozenset(names))
+            below = [0] * len(page.places)  # the last is the page
+            for block in page.blocks:
+                below[block.node] += len(block.text)
+            for i in range(len(page.parents) - 1, -1, -1):
+                below[page.parents[i]] += below[i]
+            times: dict[int, int] = defaultdict(int)
+            chars: dict[int, int] = defaultdict(int)
+            seen: dict[int, Place] = {}
+            for place, size in zip(page.places[:-1], below, strict=False):
+                if not place.furniture:
+                    times[place.key] += 1
+                    chars[place.key] += size
+                    seen[place.key] = place
+            parts = [
+                {"path": key, "depth": seen[key].depth, "times": n, "chars": chars[key], "page_chars": below[-1], "article": seen[key].article}
+                for key, n in times.items()
+            ]
+            if all(place.article < 2 for place in seen.values()):
+                longest = _hash(max((block.text for block in page.blocks), key=len, default=""))
+                texts = {(block.spot, block.text) for block in page.blocks if block.text}
+                parts += [{"path": spot, "text": _hash(text), "chars": len(text), "beside": longest} for spot, text in texts]
             rows.append(parts)
         yield pd.Series(rows, dtype=object)
 
@@ -230,7 +260,7 @@ def site_templates(pages: DataFrame, least_share: float = 0.05, most_text: float
 
     ``repeated`` are the places of template text: most of what stands there also stands beside another page's longest block.
     """
-    parts = pandas_udf(_parts, "array<struct<path:string,text:long,times:int,chars:long,page_chars:long,article:int,beside:long>>")
+    parts = pandas_udf(_parts, "array<struct<path:long,depth:int,text:long,times:int,chars:long,page_chars:long,article:int,beside:long>>")
     seen = pages.select("host", F.xxhash64("url", "html").alias("_page"), F.explode_outer(parts("html", "names")).alias("_c")).select("host", "_page", "_c.*")
     grouped = cut_lineage(
         seen.where(F.col("path").isNotNull())
@@ -241,11 +271,12 @@ def site_templates(pages: DataFrame, least_share: float = 0.05, most_text: float
             F.sum("chars").alias("_chars"),
             F.sum("page_chars").alias("_of"),
             F.max("article").alias("_article"),
+            F.max("depth").alias("_depth"),
             (F.min("beside") < F.max("beside")).alias("_repeats"),
         )
     )
     vectors = grouped.where(F.col("text").isNull())
-    depth = F.size(F.split("path", "/"))
+    depth = F.col("_depth")
     # The outermost marked article, or else the innermost container with most of the text.
     rank = F.struct(F.col("_article").alias("a"), F.when(F.col("_article") > 0, -depth).otherwise(depth).alias("b"), "_chars", "path")
     slots = (
@@ -269,22 +300,28 @@ def site_templates(pages: DataFrame, least_share: float = 0.05, most_text: float
     return frames.join(repeated, "host", "left")
 
 
-def _main_text(found: list[Block], slots: list[str], repeated: Container[str]) -> Iterator[str]:
+def _main_text(page: Page, slots: list[int], repeated: Container[int]) -> Iterator[str]:
     """The text of the main slot and, unless that is an article element, the page's own text around it."""
-    opened = {"/".join(block.path): block for block in found if not block.text}
-    main = next((opened[slot] for slot in slots if slot in opened), None)
-    for block in found:
-        inside = main is None or block.path[: len(main.path)] == main.path
-        if inside or (main.article < 2 and block.place not in repeated and block.path[: block.side] == main.path[: block.side]):
+    opened = {block.spot: block.node for block in page.blocks if not block.text}
+    main = next((opened[slot] for slot in slots if slot in opened), -1)
+    target, around = page.places[main], {0}
+    while main >= 0:
+        around.add(page.places[main].key)
+        main = page.parents[main]
+    inside = [False] * len(page.places)
+    for i, parent in enumerate(page.parents):
+        inside[i] = page.places[i].key == target.key or inside[parent]
+    for block in page.blocks:
+        if not target.depth or inside[block.node] or (target.article < 2 and block.spot not in repeated and page.places[block.node].side in around):
             yield block.text
 
 
 def _slot_text(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
     for batch in batches:
         texts = []
-        for page, names, slots, repeated in zip(*batch, strict=True):
-            found = [block for block in blocks(page or "", frozenset(names)) if not block.furniture]
-            texts.append("\n\n".join(filter(None, _main_text(found, [] if slots is None else slots, frozenset(() if repeated is None else repeated)))))
+        for html_text, names, slots, repeated in zip(*batch, strict=True):
+            page = read_page(html_text or "", frozenset(names))
+            texts.append("\n\n".join(filter(None, _main_text(page, [] if slots is None else slots, frozenset(() if repeated is None else repeated)))))
         yield pd.Series(texts, dtype=object)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -172,6 +173,28 @@ def test_headline_and_lead_outside_the_body_stay(spark, mark):
     assert texts_of(spark, rows) == {i: f"Head {i}\n\nLead {i}\n\n{prose(i, 60)}\n\nBye" for i in range(6)}
 
 
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        ("<svg-icon name=x></svg-icon><h1>Head</h1><button-group>Pick</button-group><p>One", "Head\n\nPick\n\nOne"),
+        ("<p>One <a title=don't>link</a></p><p>Two it's</p><p>Three", "One link\n\nTwo it's\n\nThree"),
+        ("""<p>One <a href="x"">link</a> <img alt="5" screen"></p><p>Two "so" <b title = 'a>b'>said</b>""", 'One link\n\nTwo "so" said'),
+        ("<script src=x' >var a = '<p>';</script><p>One<object-view>two</object-view>", "Onetwo"),
+    ],
+)
+def test_custom_elements_and_stray_quotes_lose_no_text(spark, body, expected):
+    assert texts_of(spark, [page(i, f"<article>{body}</p></article>") for i in range(3)]) == {i: expected for i in range(3)}
+
+
+def test_deep_and_long_pages_take_memory_by_their_size():
+    tracemalloc.start()
+    deep = html_extract.read_page("<div class=a>" * 20_000 + "text" + "</section>" * 20_000, frozenset("a"))
+    assert deep.blocks[-1].text == "text" and deep.places[deep.blocks[-1].node].depth == 20_000
+    assert list(html_extract._main_text(deep, [deep.places[9].key], frozenset()))[-1] == "text"
+    assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    tracemalloc.stop()
+
+
 # --- chat: turns that spell control strings are made up ------------------------------------
 
 
