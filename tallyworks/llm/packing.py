@@ -14,8 +14,9 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Ends each piece inside a packed sequence; one byte in UTF-8.
@@ -89,9 +90,6 @@ def cut(text: str, most: int) -> list[tuple[int, int, str]]:
     return parts
 
 
-_SCHEMA = "sequence_id string, capacity int, n_bytes int, doc_ids array<long>, starts array<long>, lengths array<int>, text string"
-
-
 def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = (2048, 4096, 8192), buffer_bytes: int = 16_000_000) -> DataFrame:
     """Training sequences that hold every text of ``docs`` (doc_id, text) exactly once.
 
@@ -101,32 +99,37 @@ def pack_documents(docs: DataFrame, capacities: tuple[int, ...] = (2048, 4096, 8
     text.  ``text`` is the pieces, each followed by the end mark.
 
     A text longer than the largest capacity is cut into pieces between
-    characters; its pieces can fall into different sequences.  A null or empty text has nothing to train on and is left out.  A null id
-    stays null in ``doc_ids``; repeated rows are packed as often as they occur.
+    characters; its pieces can fall into different sequences.  A null or empty text has nothing to train on and is left out.  Ids of any type
+    come back unchanged in ``doc_ids``, null ones too; repeated rows are packed as often as they occur.
     """
     most = max(capacities) - 1
 
-    def pack(held: list[tuple[int | None, int, int, str]]) -> pd.DataFrame:
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"sequence_id string, capacity int, n_bytes int, doc_ids array<{id_type}>, starts array<long>, lengths array<int>, text string"
+
+    def pack(held: list[tuple[Any, int, int, str]], ids_as: pa.DataType) -> pa.RecordBatch:
         rows = []
         for done in best_fit([length + 1 for _, _, length, _ in held], capacities):
             ids, starts, lengths, parts = zip(*(held[i] for i in done.pieces), strict=True)
             text = END.join(parts) + END
-            rows.append((f"{ids[0]}:{starts[0]}", done.capacity, done.capacity - done.room, list(ids), list(starts), list(lengths), text))
-        return pd.DataFrame(rows, columns=["sequence_id", "capacity", "n_bytes", "doc_ids", "starts", "lengths", "text"])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[int | None, int, int, str]] = []
-        size = 0
+            rows.append((f"{ids[0]}:{starts[0]}", done.capacity, done.capacity - done.room, ids, starts, lengths, text))
+        kinds = [pa.string(), pa.int32(), pa.int32(), pa.list_(ids_as), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.string()]
+        names = ["sequence_id", "capacity", "n_bytes", "doc_ids", "starts", "lengths", "text"]
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[Any, int, int, str]] = []
+        size, ids_as = 0, pa.null()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
-                for start, length, part in cut(text, most):
+            ids_as = batch.column("doc_id").type
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                for start, length, part in cut(text.as_py(), most):
                     held.append((doc_id, start, length, part))
                     size += length
                     if size >= buffer_bytes:
-                        yield pack(held)
+                        yield pack(held, ids_as)
                         held, size = [], 0
         if held:
-            yield pack(held)
+            yield pack(held, ids_as)
 
-    return docs.select("doc_id", "text").where("text is not null and text <> ''").mapInPandas(run, _SCHEMA)
+    return docs.select("doc_id", "text").where("text is not null and text <> ''").mapInArrow(run, schema)
