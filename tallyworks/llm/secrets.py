@@ -49,6 +49,8 @@ _PLACEHOLDER = re.compile(r"x{4}|\*{3}|change|example|sample|dummy|placeholder|y
 _REACH = 10
 #: Text that only names values to be filled in, such as ``${NAME}``, ``%NAME%``, ``<name>`` or ``{{name}}``; a password may hold the same characters.
 _FILLED_IN = re.compile(r"(?:[/:@.,_-]*+(?:\$?\{\{?[^{}]*\}\}?|\$\([^()]*\)|\$[A-Z_][A-Z0-9_]*+|%[A-Za-z_]\w*%|%\(\w+\)s|<[%\w.:/-]+>))+[/:@.,_-]*")
+#: A name or a path of names, as unquoted code reads them.
+_NAME_PATH = re.compile(r"[A-Za-z_]\w*(?:(?:\.|::|->)[A-Za-z_]\w*)*")
 #: Unquoted code that reads a variable or names a type.
 _EXPRESSION = re.compile(r"\$[A-Za-z_]\w*(?:(?:->|::|\.)\$?\w+)*|[A-Za-z_][\w.:]*<[\w.:<>*&?]*>\w*")
 
@@ -59,6 +61,17 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(word, 0.0) for word in [*words, *map("".join, zip(words, words[1:], strict=False))]), default=0.0)
 
 
+def _is_code(word: str, following: str) -> bool:
+    """Whether an unquoted word is code rather than a value: a call, a lookup, a type or variable, or a name made of words.
+
+    A name's words are spelled (``sha256Digest``, ``user_id_2024``), while the letters of a random value change case and meet digits all the time.
+    """
+    if following in ("(", "[") or _EXPRESSION.fullmatch(word):
+        return True
+    spelled = [part for part in _PARTS.findall(word) if part.isalpha()]
+    return bool(_NAME_PATH.fullmatch(word)) and sum(map(len, spelled)) >= 2.5 * len(spelled)
+
+
 def literal_score(literal: str) -> float:
     """0 for short, spelled or placeholder text, up to 1 for text that looks random."""
     return _Value.of(literal, (0, len(literal))).score()
@@ -116,7 +129,7 @@ def assigned_literals(text: str, least: float = 0.5) -> list[tuple[int, int]]:
                 values.append(_Value.of(word[1:-1], (term.start() + 1, term.end() - 1)))
             elif known := constants.get(word.strip("${}")):
                 values.append(known)
-            elif not _EXPRESSION.fullmatch(word):
+            elif not _is_code(word, text[term.end() : term.end() + 1]):
                 values.append(_Value.of(word, term.span()))
         name = pair.group(1)
         if not values:
@@ -145,9 +158,13 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
             if match.end(group) - match.start(group) >= least:
                 found.append((match.start(), match.end(), kind))
     if "=" in text or ":" in text:
-        fixed = list(found)
+        fixed = sorted(found)
+        at = reach = 0  # how far the fixed spans go that begin no later than the literal
         for start, end in assigned_literals(text):
-            if not any(a <= start and end <= b for a, b, _ in fixed):
+            while at < len(fixed) and fixed[at][0] <= start:
+                reach = max(reach, fixed[at][1])
+                at += 1
+            if end > reach:
                 found.append((start, end, "literal"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
