@@ -7,6 +7,7 @@ shuffle and no user function.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -16,13 +17,25 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.text import split_words, with_computed
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for with was are on at by be as this it from or an a "
-    "der die das und in zu den von mit ist auf für im nicht ein eine als auch dem des sich "
-    "de la le les des et en un une du est que qui dans pour par sur pas au avec ce il "
-    "el los las que y en un una por con para del se no su al es lo como"
-).split()
+#: Frequent function words of the languages that the stop-word rule knows.
+STOP_WORDS = {
+    "English": "the of and to in is that for with was are on at by be as this it from or an a",
+    "German": "der die das und in zu den von mit ist auf für im nicht ein eine als auch dem des sich",
+    "French": "de la le les des et en un une du est que qui dans pour par sur pas au avec ce il",
+    "Spanish": "el los las que y en un una por con para del se no su al es lo como",
+    "Italian": "di che è per non sono della il nel più gli",
+    "Portuguese": "o os da do não uma com são mais das dos",
+    "Dutch": "het een van op te dat niet zijn voor met er",
+    "Polish": "w na nie się jest do że od jak po oraz",
+    "Czech": "se je že ve pro jako ale byl by tak podle",
+    "Swedish": "och att det som på är av inte för till ett",
+    "Danish and Norwegian": "og er det til på ikke av af med har en",
+    "Romanian": "și este din nu cu sau care mai la pe",
+    "Turkish": "ve bir bu için ile da ne çok olarak daha",
+    "Finnish": "ja on ei se että oli ovat kun mutta myös",
+    "Hungarian": "az és hogy nem egy is meg van csak volt",
+    "Indonesian": "yang dan di dengan untuk ini itu dari pada tidak",
+}
 
 
 @dataclass(frozen=True)
@@ -42,7 +55,7 @@ RULES = (
     Rule("odd_word_length", "mean_word_chars", low=2, high=20),
     Rule("symbols", "symbol_word_ratio", high=0.25),
     Rule("shouting", "exclamation_word_ratio", high=0.25),
-    Rule("few_stop_words", "stop_word_ratio", low=0.02),
+    Rule("few_stop_words", "stop_word_ratio", low=0.02),  # null, and so passed, for texts in other scripts than Latin
     Rule("repeated_lines", "repeat_line_ratio", high=0.5),
 )
 
@@ -54,16 +67,15 @@ def _count_of(text: Column, characters: str) -> Column:
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
 
 
-def _repeats(sorted_keys: str, shift: Column) -> Column:
-    """Positions packed into the low ``shift`` bits of the keys that share their high bits with a neighbour."""
-    keys, n = F.col(sorted_keys), F.size(sorted_keys)
-    neighbours = F.zip_with(
-        F.slice(keys, F.lit(1), F.greatest(n - 1, F.lit(0))),
-        F.slice(keys, F.lit(2), F.greatest(n - 1, F.lit(0))),
-        lambda a, b: F.when(F.call_function("shiftrightunsigned", a.bitwiseXOR(b), shift) == 0, F.array(a, b)),
+def _neighbours(items: str, same: Callable[[Column, Column], Column], place: Callable[[Column], Column]) -> Column:
+    """Places, rising, of the sorted ``items`` that are the ``same`` as the one before or after."""
+    n = F.size(items)
+    met = F.zip_with(
+        F.slice(items, F.lit(1), F.greatest(n - 1, F.lit(0))),
+        F.slice(items, F.lit(2), F.greatest(n - 1, F.lit(0))),
+        lambda a, b: F.when(same(a, b), F.array(place(a), place(b))),
     )
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), shift) - 1
-    return F.sort_array(F.array_distinct(F.transform(F.flatten(F.array_compact(neighbours)), lambda k: k.bitwiseAND(mask))))
+    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(met))))
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -74,9 +86,10 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     word that equal an earlier line) and ``n_repeat_words`` (words inside a
     three-word window that the text holds at least twice).
 
-    A window is compared by a hash that gives up only the bits needed to number
-    the text's words: 54 bits stay for a text of a thousand words.  A null text counts as empty; all counts of an empty text are 0
-    and its ratios are 0.
+    Windows meet by a hash that gives up the bits needed to number the text's words, and the words of those that meet
+    are compared, so the count is exact for a text of any length.  A null text counts as empty; all counts of an empty text are 0
+    and its ratios are 0.  ``stop_word_ratio`` is null where characters take one and a half bytes or more on average: such a text is in another script than
+    Latin, and the words of ``STOP_WORDS`` say nothing about Russian or Chinese.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = with_computed(docs, _words=split_words(F.col(text))).withColumn("n_words", F.size("_words").cast("long"))
@@ -90,14 +103,22 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     rows = rows.withColumn("_bits", bits)
     rows = with_computed(rows, _windows=F.sort_array(F.array_compact(windows)))
-    rows = with_computed(rows, _at=_repeats("_windows", F.col("_bits")))
+    number = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
+    meeting = _neighbours(
+        "_windows", lambda a, b: F.call_function("shiftrightunsigned", a.bitwiseXOR(b), F.col("_bits")) == 0, lambda key: key.bitwiseAND(number).cast("int")
+    )
+    rows = with_computed(rows, _meeting=meeting)
+    told = F.transform("_meeting", lambda i: F.struct(F.array_join(F.slice("_words", i + 1, F.lit(3)), " ").alias("words"), i.alias("at")))
+    rows = with_computed(rows, _told=F.sort_array(told))
+    rows = with_computed(rows, _at=_neighbours("_told", lambda a, b: a["words"] == b["words"], lambda window: window["at"]))
     n_at = F.size("_at")
     gaps = F.zip_with(
         F.slice("_at", F.lit(1), F.greatest(n_at - 1, F.lit(0))), F.slice("_at", F.lit(2), F.greatest(n_at - 1, F.lit(0))), lambda a, b: F.least(b - a, F.lit(3))
     )
     covered = F.when(n_at == 0, F.lit(0)).otherwise(F.aggregate(gaps, F.lit(3).cast("long"), lambda total, gap: total + gap))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    stops = F.filter(F.col("_words"), lambda word: F.lower(word).isin(*sorted(set(STOP_WORDS))))
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words.split()})
+    stops = F.filter(F.col("_words"), lambda word: F.lower(word).isin(*stop_words))
     rows = (
         rows.withColumn("n_repeat_words", covered.cast("long"))
         .withColumn("_lines", lines)
@@ -116,21 +137,21 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
             "mean_word_chars": per(F.col("word_chars"), "n_words"),
             "symbol_word_ratio": per(F.col("n_symbols"), "n_words"),
             "exclamation_word_ratio": per(_count_of(body, "!"), "n_words"),
-            "stop_word_ratio": per(F.col("_stops"), "n_words"),
+            "stop_word_ratio": F.when(2 * F.octet_length(body) <= 3 * F.length(body), per(F.col("_stops"), "n_words")),
             "repeat_word_ratio": per(F.col("n_repeat_words"), "n_words"),
             "repeat_line_ratio": per(F.col("n_dup_lines"), "n_lines"),
         }
-    ).drop("_words", "_bits", "_windows", "_at", "_lines", "_stops")
+    ).drop("_words", "_bits", "_windows", "_meeting", "_told", "_at", "_lines", "_stops")
 
 
 def failed(rule: Rule) -> Column:
-    """Whether a measured row breaks ``rule``."""
+    """Whether a measured row breaks ``rule``; a measure that is null breaks none."""
     ends = []
     if rule.low is not None:
         ends.append(F.col(rule.measure) < rule.low)
     if rule.high is not None:
         ends.append(F.col(rule.measure) > rule.high)
-    return reduce(or_, ends, F.lit(False))
+    return F.coalesce(reduce(or_, ends, F.lit(False)), F.lit(False))
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -91,6 +91,19 @@ def test_values_to_be_filled_in_are_no_secrets(value):
     assert kinds("db_pwd = $this->pwd2024\nkey: Array<Int32>") == []
 
 
+@pytest.mark.parametrize("code", ["auth = oauth2Client.newSession(7)", "primaryKey = user_id_2024", "key: sha256Digest", "auth_key = config.items4[3]", "token2 = Auth::nextToken2024"])
+def test_names_and_calls_are_no_secrets(code):
+    assert kinds(code) == []
+    assert kinds(f"{code}\ndb_pwd: gT7kq9Lm2x") == [("literal", "gT7kq9Lm2x")]
+
+
+def test_large_settings_files(spark):
+    lines = [f"password{i} = 'k{i}Qz7#x{i}'\npassword=abc{i:07d}" for i in range(40_000)]
+    assert Counter(kind for _, _, kind in secrets.secret_spans("\n".join(lines))) == {"literal": 40_000, "assign": 40_000}
+    mixed = "secret='gT7/kq9+Lm2x==' pwd='gT7#kq9!Lm2x' api_key='abcdef'"
+    assert kinds(mixed) == [("assign", "secret='gT7/kq9+Lm2x=="), ("literal", "gT7#kq9!Lm2x"), ("assign", "api_key='abcdef")]
+
+
 def test_values_built_line_by_line_keep_all_parts():
     parts = [f"q{i}Z" for i in range(3000)]
     lines = 'buf = ""\n' + "".join(f'buf = buf + "{part}"\n' for part in parts)

@@ -219,6 +219,22 @@ def test_good_prose_stays_and_junk_goes(spark):
     assert "shouting" in verdicts[4] and "repetitive" in verdicts[5]
 
 
+def test_prose_of_other_languages_is_not_judged_by_english_stop_words(spark):
+    fill = [f"{a}{b}" for a in "bdgklmnprst" for b in ("ave", "ilo", "uma", "ero", "ani", "osk")]  # made-up words, all different
+    texts = [
+        (1, " ".join(f"{word} и" if i % 9 == 0 else "слово" + "абвгдежзик"[i % 10] * (1 + i // 10) for i, word in enumerate(fill))),
+        (2, " ".join(f"{word} się w" if i % 9 == 0 else word for i, word in enumerate(fill))),
+        (3, " ".join(fill)),
+    ]
+    assert [r.failed_rules for r in sorted(quality.judge_quality(documents(spark, texts)).collect())] == [[], [], ["few_stop_words"]]
+
+
+def test_repeated_windows_are_exact_in_very_long_texts(spark):
+    words = [f"{i:x}" for i in range(1_500_000)]  # so many windows that short hashes of them must meet
+    text = " ".join([*words, *words[70:80]])
+    assert quality.measured(documents(spark, [(1, text)]).select("doc_id", "text")).first().n_repeat_words == 20
+
+
 # --- sharding and packing ----------------------------------------------------------
 
 
@@ -253,6 +269,35 @@ def test_packed_sequences_hold_every_text_once(spark):
     assert {d: "".join(p for _, p in sorted(parts.items())) for d, parts in back.items()} == dict(texts)
 
 
+def test_packed_ids_come_back_unchanged(spark):
+    large = 2**53 + 1
+    packed = packing.pack_documents(documents(spark, [(large, "a"), (None, "b"), (-large, "c")]).coalesce(1)).collect()
+    assert {i for r in packed for i in r.doc_ids} == {large, None, -large}
+    named = packing.pack_documents(spark.createDataFrame([("x-1", "a"), (None, "b")], "doc_id string, text string"))
+    assert named.schema["doc_ids"].dataType.elementType.typeName() == "string" and {i for r in named.collect() for i in r.doc_ids} == {"x-1", None}
+
+
+def test_best_fit_choice_matches_a_plain_search():
+    pick = random.Random(9)
+    for _ in range(200):
+        sizes, capacities = [pick.randrange(1, 101) for _ in range(pick.randrange(1, 25))], (30, 60, 100)
+        bins, free, to_come = [], 0, sum(sizes)  # [capacity, room, pieces]
+        for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+            to_come -= sizes[i]
+            fitting = [b for b in bins if b[1] >= sizes[i]]
+            if not fitting:
+                after = max(0, to_come - sum(b[1] for b in bins))
+                costs = {c: packing.sequence_cost(c) / (sizes[i] + min(c - sizes[i], after)) for c in capacities if c >= sizes[i]}
+                best = min(costs, key=lambda c: (costs[c], c))
+                fitting = [[best, best, []]]
+                bins += fitting
+            tightest = min(fitting, key=lambda b: b[1])
+            tightest[1] -= sizes[i]
+            tightest[2].append(i)
+        expected = [(min(c for c in capacities if c >= full - room), pieces) for full, room, pieces in bins]
+        assert [(b.capacity, b.pieces) for b in packing.best_fit(sizes, capacities)] == expected
+
+
 def test_best_fit_fills_the_tightest_bin_and_shrinks_bins():
     bins = packing.best_fit([60, 50, 40, 38, 9], (64, 100))
     assert sorted(i for b in bins for i in b.pieces) == list(range(5))
