@@ -8,13 +8,16 @@ Documents are joined on those prefix shingles alone, common shingles are never
 candidates, and a candidate must fit its window by position and length before its
 words are compared exactly.
 
-The windows are the stated query side and the documents are read where they lie:
-windows are broadcast in blocks of a fixed number of rows, so a larger benchmark
-makes more blocks, not a larger broadcast.
+Documents are read twice, where they lie: once to count the benchmark's shingles in them,
+once to find the prefix shingles and the words around them.  Only the shingles' hashes are broadcast for that, in blocks of a
+fixed size that hold millions, so a larger benchmark means neither a larger broadcast nor, up to that size, more reading.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +27,17 @@ from tallyworks.plans.workspace import cut_lineage
 #: Runs of ASCII characters that are neither digits nor lower-case letters.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Stands for the end of a document among the hashes of its shingles.
+_END = 1
+
 
 def _words(text: Column) -> Column:
     return split_words(ascii_lower(text), _BETWEEN)
 
 
 def _shingles(words: str, width: int) -> Column:
-    """Hashes of the runs of ``width`` words; position i holds the run that starts at word i."""
-    hashes = F.transform(
-        F.col(words), lambda word, i: F.when(i <= F.size(words) - width, F.xxhash64(word, *[F.get(words, i + k) for k in range(1, width)]))
-    )
-    return F.filter(hashes, lambda h: h.isNotNull())
+    """Hashes of the runs of ``width`` words; position i holds the run that starts at word i, or null at the end."""
+    return F.transform(F.col(words), lambda word, i: F.when(i <= F.size(words) - width, F.xxhash64(word, *[F.get(words, i + k) for k in range(1, width)])))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -49,23 +52,28 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _spread(docs: DataFrame, width: int, *kept: str) -> DataFrame:
-    """One row per shingle of a document: ``_at`` (from 0) and ``_shingle``, beside ``kept`` columns."""
-    return docs.withColumn("_hashes", _shingles("_words", width)).select(*kept, F.posexplode_outer("_hashes").alias("_at", "_shingle"))
+def _found(docs: DataFrame, widths: list[int], hashes: DataFrame, block_hashes: int, *kept: str) -> Iterator[DataFrame]:
+    """Per block of ``hashes`` (_shingle) the places where ``docs`` (_words, ...) hold one: ``_shingle, _at, _words`` and ``kept``.
 
-
-def _prefixes(docs: DataFrame, windows: DataFrame, width: int, block_rows: int) -> DataFrame:
-    """``windows`` with the hash (``_shingle``) and place (``_offset``) of their rarest shingle in ``docs``."""
-    parts = cut_lineage(
-        windows.withColumn("_hashes", _shingles("words", width)).select("words", "items", F.posexplode_outer("_hashes").alias("_offset", "_shingle"))
-    )
-    wanted = parts.select("_shingle").distinct()
+    Each document ends in one more shingle, ``_END``, with a null ``_at``; ask for it to get a row from every document.
+    """
+    n = F.size("_words")
+    spread = docs.select("_words", *kept, F.posexplode(F.concat(*[_shingles("_words", width) for width in widths], F.array(F.lit(_END)))).alias("_place", "_shingle"))
+    n_blocks = max(1, -(-hashes.count() // block_hashes))
+    for number in range(n_blocks):
+        block = hashes.where(F.pmod(F.xxhash64(F.lit(7), "_shingle"), F.lit(n_blocks)) == number) if n_blocks > 1 else hashes
+        yield spread.join(F.broadcast(block), "_shingle").withColumn("_at", F.when(F.col("_place") < n * len(widths), F.col("_place") % n))
+
+
+def _rarest(docs: DataFrame, windows: DataFrame, shingle_words: int, widths: list[int], block_hashes: int) -> DataFrame:
+    """``windows`` with the hash (``_shingle``) and place (``_offset``) of the shingle that is rarest in ``docs``."""
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    own = F.coalesce(*[F.when(width == w, _shingles("words", w)) for w in widths])
+    parts = cut_lineage(windows.select("words", "items", F.posexplode(own).alias("_offset", "_shingle")).where(F.col("_shingle").isNotNull()))
     counts = None
-    for block in _blocks(wanted, "_shingle", block_rows):
-        found = _spread(docs, width).join(F.broadcast(block), "_shingle").groupBy("_shingle").agg(F.count(F.lit(1)).alias("_seen"))
-        counts = found if counts is None else counts.unionByName(found)
-    if counts is None:
-        return parts
+    for found in _found(docs, widths, parts.select("_shingle").distinct(), block_hashes):
+        seen = found.groupBy("_shingle").agg(F.count(F.lit(1)).alias("_seen"))
+        counts = seen if counts is None else counts.unionByName(seen)
     ranked = parts.join(counts, "_shingle", "left").withColumn("_seen", F.coalesce("_seen", F.lit(0)))
     first = F.min_by(F.struct("_shingle", "_offset"), F.struct("_seen", "_offset"))
     # A window with a shingle that no document holds is in no document.
@@ -75,37 +83,38 @@ def _prefixes(docs: DataFrame, windows: DataFrame, width: int, block_rows: int)
     )
 
 
-def _blocks(rows: DataFrame, key: str, block_rows: int) -> list[DataFrame]:
-    """``rows`` cut by a hash of ``key`` into parts of about ``block_rows`` rows; none for no rows."""
-    n = -(-rows.count() // block_rows)
-    return [rows.where(F.pmod(F.xxhash64(F.lit(7), key), F.lit(n)) == i) if n > 1 else rows for i in range(n)]
-
-
-def contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, shingle_words: int = 4, block_rows: int = 200_000) -> DataFrame:
-    """``doc_id, text_key, start, length, items``: every place where a document holds a window.
+def contaminated_spans(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 13, shingle_words: int = 4, block_hashes: int = 2_000_000, broadcast_windows: int = 200_000
+) -> DataFrame:
+    """``doc_id, text_key, n_words, start, length, items``: every place where a document holds a window.
 
-    ``start`` counts words from 0.  Windows with fewer words than a shingle are compared as one shingle of their own width.
+    ``start`` counts words from 0.  Each row of ``docs`` also gives one row with null ``start``, ``length`` and ``items``.
+    Windows with fewer words than a shingle are compared as one shingle of their own width.  Up to ``broadcast_windows``
+    windows are broadcast to be compared with what was found, more are joined by a shuffle.
     """
     windows = cut_lineage(benchmark_windows(benchmark, window_words))
-    split = with_computed(docs.select("doc_id", row_key(F.col("text")).alias("text_key"), "text"), _words=_words(F.col("text")))
-    widths = [row[0] for row in windows.select(F.least(F.size("words"), F.lit(shingle_words)).alias("w")).distinct().orderBy("w").collect()]
-    found = None
-    for width in widths:
-        same = windows.where(F.least(F.size("words"), F.lit(shingle_words)) == width)
-        prefixes = cut_lineage(_prefixes(split, same, width, block_rows))
-        for block in _blocks(prefixes, "_shingle", block_rows):
-            start = F.col("_at") - F.col("_offset")
-            places = (
-                _spread(split, width, "doc_id", "text_key", "_words")
-                .join(F.broadcast(block), "_shingle")
-                .where((start >= 0) & (start + F.size("words") <= F.size("_words")))
-                .where(F.slice("_words", F.greatest(start, F.lit(0)) + 1, F.size("words")) == F.col("words"))
-                .select("doc_id", "text_key", start.alias("start"), F.size("words").alias("length"), "items")
-            )
-            found = places if found is None else found.unionByName(places)
-    if found is None:
-        return split.select("doc_id", "text_key", F.lit(0).alias("start"), F.lit(0).alias("length"), F.array(F.lit("")).alias("items")).limit(0)
-    return found
+    split = with_computed(docs.select("doc_id", row_key(F.col("text")).alias("text_key"), "text"), _words=_words(F.col("text"))).drop("text")
+    widths = [row[0] for row in windows.select(F.least(F.size("words"), F.lit(shingle_words)).alias("w")).distinct().orderBy("w").collect()] or [shingle_words]
+    prefixes = cut_lineage(_rarest(split, windows, shingle_words, widths, block_hashes))
+    wanted = prefixes.select("_shingle").union(docs.sparkSession.createDataFrame([(_END,)], "_shingle long")).distinct()
+    found = _found(split, widths, wanted, block_hashes, "doc_id", "text_key")
+    # Written down: the documents' own rows and the candidates part ways here, and both are small.
+    begin = F.greatest(F.col("_at") - window_words + 1, F.lit(0))
+    near = F.when(F.col("_at").isNotNull(), F.slice("_words", begin + 1, F.lit(2 * window_words)))
+    read = cut_lineage(reduce(DataFrame.unionByName, [
+        part.select("doc_id", "text_key", F.size("_words").cast("long").alias("n_words"), "_shingle", "_at", begin.alias("_begin"), near.alias("_near")) for part in found
+    ]))
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("start", "int"), ("length", "int"), ("items", "array<string>"))]
+    own = read.where(F.col("_at").isNull()).select("doc_id", "text_key", "n_words", *nothing)
+    start = F.col("_at") - F.col("_offset")
+    places = (
+        read.where(F.col("_at").isNotNull())
+        .join(F.broadcast(prefixes) if prefixes.count() <= broadcast_windows else prefixes, "_shingle")
+        .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
+        .where(F.slice("_near", F.greatest(start - F.col("_begin"), F.lit(0)) + 1, F.size("words")) == F.col("words"))
+        .select("doc_id", "text_key", "n_words", start.alias("start"), F.size("words").alias("length"), "items")
+    )
+    return own.unionByName(places)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
@@ -120,25 +129,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13)
     repeated rows come back repeated; no rows give no rows.
     """
     spans = contaminated_spans(docs, benchmark, window_words)
-    hits = spans.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("_spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("_items"),
+    own = F.col("start").isNull()
+    rows = spans.groupBy("doc_id", "text_key").agg(
+        F.first("n_words").alias("n_words"),
+        F.count_if(own).cast("int").alias("_copies"),
+        F.sort_array(F.collect_set(F.when(~own, F.struct("start", (F.col("start") + F.col("length")).alias("end"))))).alias("_spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    zero = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("reach"))
     covered = F.aggregate(
         F.col("_spans"),
-        zero,
+        F.struct(F.lit(0).alias("covered"), F.lit(0).alias("reach")),
         lambda done, span: F.struct(
             (done["covered"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], done["reach"]))).alias("covered"),
             F.greatest(done["reach"], span["end"]).alias("reach"),
         ),
     )["covered"]
-    hits = hits.select("doc_id", "text_key", covered.cast("long").alias("_hit"), "_items")
-    sizes = docs.select("doc_id", row_key(F.col("text")).alias("text_key"), F.size(_words(F.col("text"))).cast("long").alias("n_words"))
-    found = hits.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    return sizes.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select(
-        "doc_id", "text_key", "n_words", F.coalesce("_hit", F.lit(0)).alias("n_hit"), F.coalesce("_items", F.array().cast("array<string>")).alias("items")
-    )
+    counted = rows.select("doc_id", "text_key", "n_words", covered.cast("long").alias("n_hit"), "items", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
+    return counted.drop("_copy")
 
 
 def is_contaminated(least_share: int = 20) -> Column:
