@@ -2,7 +2,7 @@
 
 ``run`` applies the stages in order.  Each stage is written as Parquet to the shared
 checkpoint folder and read back as the documents of the next, so a lost executor
-repeats part of one stage and no plan spans two.
+repeats part of one stage and no plan spans two.  A stage's copy goes once the next one is complete.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm import decontaminate, line_dedup, packing, quality, simhash
-from tallyworks.plans.workspace import run_dir
+from tallyworks.plans.workspace import remove_folder, run_dir
 from tallyworks.sources.tables import read_table
 
 
@@ -56,4 +56,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")  # written by this run
     return docs

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.text import ascii_lower, join_rows, row_key, with_computed
-from tallyworks.plans.workspace import cut_lineage, run_dir
+from tallyworks.plans.workspace import cut_lineage, remove_folder, run_dir
 
 #: What a line's key loses at both ends: space, tab, line feed, vertical tab, form feed, return.
 _EDGE = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -97,8 +97,7 @@ class LineRuns:
         self._write(self.merged(old), level + 1)
         self.levels[level] = []
         for path in old:  # written by this object, and replaced by the run just written
-            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            remove_folder(self.spark, path)
 
 
 def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:

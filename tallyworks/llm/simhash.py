@@ -7,8 +7,7 @@ are verified by their bit distance.  No bucket can grow with the data: at most 6
 distinct fingerprints lie within one bit of a variant.  Copies of a text share a
 fingerprint and enter the search once.
 
-Links between fingerprints are then closed to groups by repeated star
-contractions, all of them joins and aggregates; nothing is gathered on the driver.
+Links between fingerprints are then closed to groups by joins and aggregates; nothing is gathered on the driver.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tallyworks.llm.text import join_rows, row_key, text_slices
+from tallyworks.operators.graph import connected
 from tallyworks.plans.workspace import cut_lineage
 
 _SEED = 42
@@ -74,38 +74,6 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``links`` (a, b); ``root`` is the smallest node it reaches.
-
-    Each round links larger neighbours to the smallest neighbour, then smaller
-    ones likewise, and stops when the links no longer change.  A round writes
-    its links to the shared checkpoint folder, so a lost executor repeats at most that round.
-    """
-
-    def star(edges: DataFrame, large: bool) -> DataFrame:
-        """Large: from both ends of each link, only larger neighbours move. Small: only from the larger end."""
-        ends = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
-        if large:
-            ends = ends.unionByName(ends.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        least = ends.groupBy("node").agg(F.min("near").alias("_low")).select("node", F.least("_low", "node").alias("low"))
-        moved = ends.join(least, "node")
-        if large:
-            moved = moved.where(F.col("near") > F.col("node")).select(F.col("low").alias("a"), F.col("near").alias("b"))
-        else:
-            moved = moved.select(F.col("low").alias("a"), F.explode(F.array("near", "node")).alias("b"))
-        return moved.where(F.col("a") != F.col("b")).distinct()
-
-    edges, before = cut_lineage(links.select("a", "b")), None
-    while True:
-        edges = cut_lineage(star(star(edges, large=True), large=False))
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            return edges.select(F.col("b").alias("node"), F.col("a").alias("root")).unionByName(
-                edges.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
-            )
-        before = state
-
-
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, *kept: str) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 

@@ -180,7 +180,7 @@ def test_hits_match_a_plain_window_search(spark):
     assert many((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found.collect()) == many(expected)
     # Blocks of a few windows each give the same places as one broadcast.
     spans = decontaminate.contaminated_spans(documents(spark, texts), benchmark)
-    blocks = decontaminate.contaminated_spans(documents(spark, texts), benchmark, block_rows=9)
+    blocks = decontaminate.contaminated_spans(documents(spark, texts), benchmark, block_hashes=9, broadcast_windows=0)
     assert many(spans.collect()) == many(blocks.collect())
     clean = decontaminate.drop_contaminated(documents(spark, texts), benchmark)
     bad = {d for d, n, hit, _ in expected if hit and 20 * hit >= n}
