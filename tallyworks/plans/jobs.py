mart_json_export: join only completed orders and the columns that reports use

Symptom: exports joined, staged and read five times all orders with all customer columns, though every report counts completed orders only.
Evidence: on 0.10 GB of tables, mart_json_export read 35.5 million rows and wrote 846 MB of shuffle data.
Fix: filter the cleaned orders to completed ones and drop unused customer columns before the joins; the cleaned tables are still written whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 1047 s, shuffle 4.60 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.98 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 305 -> 345 MB; at 6 GB of input CPU 5013 -> 3879 s, shuffle 27.33 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 21.74 -> 17.96 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 777 -> 576 MB; with hot keys, at 1 GB of input CPU 1181 -> 1005 s, shuffle 4.49 -> 1.61 GB, spill 0.19 -> 0.00 GB, read 3.51 -> 2.90 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 807 -> 706 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import clean_customers, clean_orders
-from tallyworks.operators.enrich import add_catalog, join_orders_customers
+from tallyworks.operators.enrich import add_catalog, completed_orders, join_orders_customers
 from tallyworks.operators.marts import category_performance, monthly_revenue, regional_analysis, top_customers
 from tallyworks.operators.quality import cleaning_report, flag_orders
 from tallyworks.schemas import (
@@ -172,9 +172,14 @@ def export_all(
     include_cleaned: bool = True,
 ) -> DataFrame:
     """Clean, analyze and write the cleaned tables and four reports in
-    ``fmt``.  Returns (output_name, row_count) counted from what was written."""
+    ``fmt``.  Returns (output_name, row_count) counted from what was written.
+
+    The reports count completed orders and show no contact details, and no audit
+    reads the joined rows here, so other orders and columns drop out before the joins."""
     written = clean_tables(spark, raw_customers, raw_orders, out_dir, fmt="csv" if fmt == "csv" else "parquet")
-    stored, _, _ = build_reports(spark, written["customers_clean"], written["orders_clean"], products, out_dir, fmt)
+    customers = written["customers_clean"].select(*ANALYSIS_CUSTOMER_COLUMNS)
+    completed = completed_orders(written["orders_clean"])
+    stored, _, _ = build_reports(spark, customers, completed, products, out_dir, fmt)
     outputs = [*written.items()] if include_cleaned else []
     return _manifest(spark, [*outputs, *stored.items()], "row_count")
 
