order_correction_latest: do not shuffle orders to fill in missing amounts

Symptom: filling in missing amounts shuffled every order row by product, though the product medians it joins are a small table.
Evidence: order_correction_latest wrote 519 MB of shuffle data on 0.09 GB of tables, 204 MB of it for this join. The planner guessed the size of the medians from the plan behind them, far too high.
Fix: store the medians as Parquet, so that the planner knows their size and broadcasts them under spark.sql.autoBroadcastJoinThreshold; above it, the join shuffles as before.
Effect: at 1 GB of input CPU 774 -> 790 s, shuffle 4.68 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 404 -> 706 MB; at 6 GB of input CPU 3144 -> 3200 s, shuffle 27.54 -> 15.68 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 8.73 GB, longest task 16 -> 32 s, peak JVM execution memory of a task 404 -> 706 MB; with hot keys, at 1 GB of input CPU 768 -> 761 s, shuffle 4.60 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 437 -> 739 MB.

@@ -22,7 +22,7 @@ from tallyworks.functions.text import (
     strip_ws,
 )
 from tallyworks.operators.medians import approx_median, exact_median
-from tallyworks.plans.workspace import cut_lineage
+from tallyworks.plans.workspace import cut_lineage, with_known_size
 from tallyworks.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS, MONEY, ORDER_KEY_COLUMNS, require_columns
 
 CUSTOMER_TEXT = ("name", "email", "region")
@@ -225,7 +225,7 @@ def impute_amount(
     pm, gm = median_fills(orders, amount, money_type, approx)
     df = orders.withColumn("_amt", coerce_amount(amount, money_type))
     if pm is not None:
-        df = df.join(pm, "product", "left")
+        df = df.join(pm if approx else with_known_size(pm), "product", "left")
     else:
         df = df.withColumn("_pmed", F.lit(None).cast(money_type))
     df = df.withColumn("_gmed", gm.select("_gmed").scalar())

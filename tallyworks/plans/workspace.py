@@ -53,3 +53,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             return df
         spark.sparkContext.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
+
+
+def with_known_size(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read from there.
+
+    For a derived table that a much larger one is joined to.  The planner takes
+    a Parquet table's size from its files, so it broadcasts the table where
+    ``spark.sql.autoBroadcastJoinThreshold`` allows.  Otherwise, also after a
+    checkpoint, it guesses the size from the plan behind the table, mostly far
+    too high, and shuffles the larger side.  When the session names no shared
+    folder the plan stays lazy and correct.
+    """
+    spark = df.sparkSession
+    if not has_shared_dir(spark):
+        return df
+    path = run_dir(spark, "derived")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -109,6 +109,23 @@ def test_impute_fill_labels(spark):
     assert fills[1] == "present" and fills[3] == "product" and fills[5] == "global" and fills[6] == "global"
 
 
+def test_orders_meet_the_medians_without_a_shuffle_while_those_are_small(spark):
+    """And get the same amounts when nothing may be broadcast, null products and repeated orders included."""
+    def cleaned():
+        return cleaning.clean_orders(edge_orders(spark).unionByName(edge_orders(spark)))
+
+    plan = cleaned()._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftOuter" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+    small = sorted(map(str, cleaned().collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(str, cleaned().collect())) == small
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_all_amounts_missing_stay_missing(spark):
     text = "order_id,customer_id,product,amount,order_date,status\n1,1,A,,2024-01-01,done\n2,1,B,x,2024-01-02,done\n"
     out = cleaning.clean_orders(frame(spark, text, RAW_ORDERS)).collect()
