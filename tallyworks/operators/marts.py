mart_json_export: group customers once for the top-customer report

Symptom: the churn date of the top-customer report came from a second grouping of all completed orders by customer.
Evidence: on 4.25 million orders, Spark's event log shows two stages that read the joined orders and shuffled them by customer; mart_json_export wrote 424 MB of shuffle data.
Fix: take the latest order date straight from the completed rows, which needs no grouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 1047 s, shuffle 4.60 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.98 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 305 -> 345 MB; at 6 GB of input CPU 5013 -> 3879 s, shuffle 27.33 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 21.74 -> 17.96 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 777 -> 576 MB; with hot keys, at 1 GB of input CPU 1181 -> 1005 s, shuffle 4.49 -> 1.61 GB, spill 0.19 -> 0.00 GB, read 3.51 -> 2.90 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 807 -> 706 MB.

@@ -68,19 +68,19 @@ def active_customers(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataF
 def customer_activity(enriched: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Every row of customer_spend with its churn flag, from one aggregate.
 
-    Completed rows are grouped once by (customer_id, name, region), null keys
-    kept, giving each group's spend and latest completed date.  The latest
-    date over all groups is the churn anchor (taken as a scalar subquery over
-    the same aggregate, so the rows are read once); groups with a null key
-    are then dropped.  A customer's rows all carry its one name and region,
-    so its group's latest date decides whether it is active.  Partial
-    aggregation collapses a hot customer on the map side before the shuffle.
+    Completed rows are grouped once by (customer_id, name, region), giving each
+    group's spend and latest completed date.  The churn anchor is the latest
+    completed date of all rows, those with a null key included; its scalar
+    subquery reads statuses and dates only and groups nothing.  A customer's
+    rows all carry its one name and region, so its group's latest date decides
+    whether it is active.  Partial aggregation collapses a hot customer on the
+    map side before the shuffle.
     """
     keys = ["customer_id", "name", "region"]
     per = completed_orders(enriched).groupBy(*keys).agg(
         _sum_or_zero("amount").alias("total_spend"), F.max("order_date").alias("_last")
     )
-    anchor = per.agg(F.max("_last")).scalar()
+    anchor = latest_order_date(enriched).scalar()
     active = F.coalesce(F.col("_last") >= F.date_sub(anchor, churn_days), F.lit(False))
     keyed = per
     for k in keys:

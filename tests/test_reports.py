@@ -142,6 +142,18 @@ def test_no_dates_means_everyone_churned(spark):
     assert marts.churn_cutoff(enriched).collect()[0]["cutoff_date"] is None
 
 
+def test_activity_groups_customers_once(spark):
+    """The latest order counts for the churn date, also without a customer id."""
+    enriched = spark.createDataFrame(
+        [(1, "Ann", "North", "5.00", "2024-01-01"), (1, "Ann", "North", "5.00", "2024-01-01"), (2, "Ben", "South", None, "2024-05-01"),
+         (3, None, "South", "1.00", None), (None, None, None, "1.00", "2024-06-01")],
+        "customer_id long, name string, region string, amount string, order_date string",
+    ).select("customer_id", "name", "region", F.col("amount").cast("decimal(18,4)"), F.col("order_date").cast("date"), F.lit("completed").alias("status"))
+    activity = marts.customer_activity(enriched)
+    assert activity._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(customer_id") == 1
+    assert {tuple(r) for r in activity.collect()} == {(1, "Ann", "North", 10.0, True), (2, "Ben", "South", 0.0, False)}
+
+
 def test_no_completed_orders(spark):
     orders = cleaning.clean_orders(edge_orders(spark).withColumn("status", F.lit("pending")))
     customers = cleaning.clean_customers(edge_customers(spark))
